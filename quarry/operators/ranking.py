@@ -86,3 +86,31 @@ def group_row_number(df: DataFrame, group: list[str], order, name: str = "row_nu
     if size_name:
         out = out.withColumn(size_name, F.col("__gsize"))
     return out.drop("__g", "__gfirst", "__gsize")
+
+
+def prefix_sum(df: DataFrame, order, weight: str, name: str = "cum",
+               num_partitions: int | None = None, total_name: str | None = None) -> DataFrame:
+    """Running sum of ``weight`` (inclusive) in the total ``order``, computed distributedly.
+
+    Range partitions are checkpointed; each partition's running sum is a
+    window over that partition only, and partition offsets come from a
+    one-row-per-partition aggregate.
+    """
+    cols = _as_cols(order)
+    n = num_partitions or _target_partitions(df)
+    ranged = checkpoint(
+        df.repartitionByRange(n, *cols).withColumn(_PID, F.spark_partition_id())
+    )
+    sizes = ranged.groupBy(_PID).agg(F.sum(weight).alias("__s"))
+    w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        _PID, F.coalesce(F.sum("__s").over(w), F.lit(0)).alias("__offset"),
+        F.sum("__s").over(Window.partitionBy(F.lit(1))).alias("__total"),
+    )
+    within = Window.partitionBy(_PID).orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.withColumn("__local", F.sum(weight).over(within)).join(
+        F.broadcast(offsets), _PID
+    ).withColumn(name, F.col("__offset") + F.col("__local")).drop(_PID, "__local", "__offset")
+    if total_name:
+        return out.withColumnRenamed("__total", total_name)
+    return out.drop("__total")
