@@ -46,7 +46,15 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((0, "") if x is None else (1, str(x) if not isinstance(x, (int, float)) else f"{x:+.6e}") for x in row)
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, 0.0, ""))
+        elif isinstance(x, (bool, int, float)):
+            out.append((1, float(x), ""))
+        else:
+            out.append((2, 0.0, str(x)))
+    return tuple(out)
 
 
 def rows_of(df: pd.DataFrame, cols):
