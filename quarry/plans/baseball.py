@@ -419,7 +419,7 @@ PLAYOFF_SPLIT_SQL = """seasons AS (
   FROM team_seasons WHERE year_id >= 1996
 ),
 split AS (
-  SELECT *, row_number() OVER (PARTITION BY playoff ORDER BY md5('101:' || team_id || ':' || year_id)) AS r,
+  SELECT *, row_number() OVER (PARTITION BY playoff ORDER BY md5('101:' || team_id || ':' || year_id)) AS rn,
          count(*) OVER (PARTITION BY playoff) AS n
   FROM seasons
 )"""

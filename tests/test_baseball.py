@@ -78,7 +78,7 @@ def test_roc_matches_sql(spark, sf):
 def test_discriminant_matches_numpy(spark, sf):
     got = B.playoff_discriminant(spark, sf).toPandas().set_index(["team_id", "year_id"]).sort_index()
     split = duck(sf, "WITH " + B.PLAYOFF_SPLIT_SQL + " SELECT * FROM split")
-    split["test"] = split.r <= np.floor(split.n * 0.2 + 0.5)
+    split["test"] = split.rn <= np.floor(split.n * 0.2 + 0.5)
     train, test = split[~split.test], split[split.test]
     x = train[["ops", "era"]].to_numpy()
     y = train.playoff.to_numpy()
