@@ -317,3 +317,87 @@ QUERIES = [
     "incident_level_counts", "incident_label_codes", "incident_stratified_split", "incident_position_sample",
     "district_prior_log_loss",
 ]
+
+
+# ---------------------------------------------------------------- neighbours
+
+def neighbours(spark, data_dir, k: int = 20):
+    """(queries, neighbours): distinct unlabelled (incident_id, x, y), and per query
+    position its k nearest labelled rows ordered by distance, incident_id, category."""
+    from quarry.operators.neighbours import knn_positions
+    clean = incidents(spark, data_dir)
+    lab = clean.filter(F.col("category").isNotNull()).select("incident_id", "category", "x", "y")
+    queries = clean.filter(F.col("category").isNull()).select("incident_id", "x", "y").distinct()
+    return queries, knn_positions(queries, lab, k, ["incident_id", "category"])
+
+
+def incident_neighbour_shares(spark: SparkSession, data_dir: str, ks=(5, 20)) -> DataFrame:
+    """Category shares among the 5 and 20 nearest labelled incidents of each unlabelled
+    incident, with the length of the leading run of the first neighbour's category."""
+    queries, nb = neighbours(spark, data_dir, max(ks))
+    pos = ["x", "y"]
+    first = nb.filter(F.col("rank") == 1).select(*pos, F.col("category").alias("__first"))
+    runs = nb.join(first, pos).groupBy(*pos).agg(
+        F.min(F.when(F.col("category") != F.col("__first"), F.col("rank"))).alias("__break"),
+        F.count(F.lit(1)).alias("__avail"))
+    lead = runs.select(*pos, F.coalesce(F.col("__break") - 1, F.col("__avail")).cast("int").alias("lead_run"))
+    per_k = nb.withColumn("k", F.explode(F.array(*[F.lit(v) for v in ks]))).filter(F.col("rank") <= F.col("k"))
+    shares = per_k.groupBy(*pos, "k", "category").agg(F.count(F.lit(1)).alias("__c")).join(
+        per_k.groupBy(*pos, "k").agg(F.count(F.lit(1)).alias("__m")), [*pos, "k"])
+    shares = shares.select(*pos, F.col("k").cast("int").alias("k"), "category",
+                           (F.col("__c") / F.col("__m")).alias("share")).join(lead, pos)
+    return queries.join(shares, pos).select("incident_id", "x", "y", "k", "category", "share", "lead_run")
+
+
+def incident_neighbour_distances(spark: SparkSession, data_dir: str, k: int = 20, eps: float = 1e-6,
+                                 missing: float = 999.0) -> DataFrame:
+    """Per unlabelled incident and category: nearest distance among the 20 nearest labelled
+    incidents, that distance relative to the first, and the category's mean distance."""
+    queries, nb = neighbours(spark, data_dir, k)
+    cats = _category_list(labelled(spark, data_dir))
+    pos = ["x", "y"]
+    first = nb.filter(F.col("rank") == 1).select(*pos, F.col("distance").alias("__d1"))
+    per = nb.groupBy(*pos, "category").agg(F.min("distance").alias("__near"), F.sum("distance").alias("__sum"),
+                                          F.count(F.lit(1)).alias("__cnt"))
+    grid = first.withColumn("category", F.explode(F.array(*[F.lit(c) for c in cats])))
+    g = grid.join(per, [*pos, "category"], "left")
+    has = F.col("__near").isNotNull()
+    out = g.select(
+        *pos, "category", F.when(has, F.col("__near")).otherwise(F.lit(missing)).alias("nearest"),
+        F.when(has, F.col("__near") / (F.col("__d1") + eps)).otherwise(F.lit(missing)).alias("relative"),
+        F.when(has, F.col("__sum") / (F.col("__cnt") + eps)).otherwise(F.lit(missing)).alias("mean_within"))
+    return queries.join(out, pos).select("incident_id", "x", "y", "category", "nearest", "relative", "mean_within")
+
+
+_NEIGHBOURS_SQL = """q AS (SELECT DISTINCT incident_id, x, y FROM clean WHERE category IS NULL),
+qp AS (SELECT DISTINCT x, y FROM q),
+nb AS (
+  SELECT * FROM (
+    SELECT qp.x, qp.y, l.incident_id, l.category, sqrt((l.x - qp.x) ** 2 + (l.y - qp.y) ** 2) AS d,
+           row_number() OVER (PARTITION BY qp.x, qp.y ORDER BY sqrt((l.x - qp.x) ** 2 + (l.y - qp.y) ** 2), l.incident_id, l.category) AS rank
+    FROM qp, lab l
+  ) WHERE rank <= 20
+)"""
+
+INCIDENT_NEIGHBOUR_SHARES_SQL = "WITH " + CLEAN_SQL + ",\n" + _NEIGHBOURS_SQL + """,
+ks AS (SELECT * FROM (VALUES (5), (20)) t(k)),
+sh AS (SELECT nb.x, nb.y, ks.k, category, count(*) / least(ks.k, (SELECT count(*) FROM lab)) AS share
+       FROM nb, ks WHERE rank <= ks.k GROUP BY 1, 2, 3, 4),
+f AS (SELECT x, y, category AS c1 FROM nb WHERE rank = 1),
+lr AS (SELECT nb.x, nb.y, coalesce(min(CASE WHEN category <> c1 THEN rank END) - 1, count(*)) AS lead_run
+       FROM nb JOIN f USING (x, y) GROUP BY 1, 2)
+SELECT q.incident_id, q.x, q.y, CAST(sh.k AS INTEGER) AS k, sh.category, sh.share, CAST(lr.lead_run AS INTEGER) AS lead_run
+FROM q JOIN sh USING (x, y) JOIN lr USING (x, y)"""
+
+INCIDENT_NEIGHBOUR_DISTANCES_SQL = "WITH " + CLEAN_SQL + ",\n" + _NEIGHBOURS_SQL + """,
+cats AS (SELECT DISTINCT category FROM lab),
+f AS (SELECT x, y, d AS d1 FROM nb WHERE rank = 1),
+per AS (SELECT x, y, category, min(d) AS near, sum(d) AS s, count(*) AS c FROM nb GROUP BY 1, 2, 3)
+SELECT q.incident_id, q.x, q.y, cats.category,
+       coalesce(per.near, 999.0) AS nearest,
+       CASE WHEN per.near IS NULL THEN 999.0 ELSE per.near / (f.d1 + 1e-6) END AS relative,
+       CASE WHEN per.near IS NULL THEN 999.0 ELSE per.s / (per.c + 1e-6) END AS mean_within
+FROM q JOIN f USING (x, y) CROSS JOIN cats
+LEFT JOIN per ON per.x = q.x AND per.y = q.y AND per.category = cats.category"""
+
+QUERIES += ["incident_neighbour_shares", "incident_neighbour_distances"]

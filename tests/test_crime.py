@@ -42,3 +42,28 @@ def test_log_ratio_example():
     import math
     # Six A and two B at one address, C = 2: A gets ln(6/8) − ln(1/2).
     assert math.log(6 / max(5, 8)) - math.log(1 / 2) == pytest.approx(0.405465, abs=1e-6)
+
+
+@pytest.mark.parametrize("job,sql,key", [
+    (C.incident_neighbour_shares, C.INCIDENT_NEIGHBOUR_SHARES_SQL, ["incident_id", "x", "y", "k", "category"]),
+    (C.incident_neighbour_distances, C.INCIDENT_NEIGHBOUR_DISTANCES_SQL, ["incident_id", "x", "y", "category"]),
+], ids=["shares", "distances"])
+def test_neighbours_match_brute_force(spark, sf, job, sql, key):
+    assert_same(job(spark, sf), duck(sf, sql), key)
+
+
+def test_knn_small_grid(spark):
+    # Made-up points: a dense cluster, a far point, and exact ties in distance.
+    import numpy as np
+    from quarry.operators.neighbours import knn_positions
+    rng = np.random.default_rng(3)
+    pts = [(i, "A" if i % 3 else "B", float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 1, (300, 2)))]
+    pts += [(1000, "C", 50.0, 50.0), (1001, "C", 1.0, 0.0), (1002, "A", -1.0, 0.0), (1003, "B", 0.0, 1.0)]
+    refs = spark.createDataFrame(pts, "incident_id long, category string, x double, y double")
+    qs = spark.createDataFrame([(0.0, 0.0), (49.0, 49.0), (10.0, -10.0)], "x double, y double")
+    got = knn_positions(qs, refs, 7, ["incident_id", "category"], per_cell=1.0).toPandas()
+    for qx, qy in [(0.0, 0.0), (49.0, 49.0), (10.0, -10.0)]:
+        d = sorted((np.hypot(x - qx, y - qy), i, c) for i, c, x, y in pts)[:7]
+        g = got[(got.x == qx) & (got.y == qy)].sort_values("rank")
+        assert list(g.incident_id) == [i for _, i, _ in d]
+        assert np.allclose(g.distance, [v for v, _, _ in d])
