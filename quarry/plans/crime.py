@@ -401,3 +401,76 @@ FROM q JOIN f USING (x, y) CROSS JOIN cats
 LEFT JOIN per ON per.x = q.x AND per.y = q.y AND per.category = cats.category"""
 
 QUERIES += ["incident_neighbour_shares", "incident_neighbour_distances"]
+
+
+# ---------------------------------------------------------------- clusters and components
+
+def location_centres(spark, data_dir, k: int = 12):
+    from quarry.operators.clustering import fit_kmeans, lloyd_polish, weighted_points
+    pts = weighted_points(incidents(spark, data_dir).select("x", "y"), ["x", "y"]).cache()
+    centres, _, _ = fit_kmeans(pts, ["x", "y"], k)
+    return lloyd_polish(pts, ["x", "y"], centres), pts
+
+
+def incident_location_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Twelve k-means centres of clean incident positions (numbered by cx, then cy) with
+    their sizes; the centres are written for scoring new incidents."""
+    from quarry.operators.clustering import nearest_centre
+    centres, pts = location_centres(spark, data_dir, k)
+    cid, _, _ = nearest_centre(["x", "y"], centres)
+    sizes = {r["c"]: r["n"] for r in pts.groupBy(cid.alias("c")).agg(F.sum("weight").alias("n")).collect()}
+    rows = [(i, cx, cy, int(sizes.get(i, 0))) for i, (cx, cy) in enumerate(centres)]
+    out = spark.createDataFrame(rows, "cluster_id int, cx double, cy double, size long")
+    write_table(out, output_path(spark, "incident_location_clusters", "centres"))
+    return out
+
+
+def incident_cluster_distances(spark: SparkSession, data_dir: str, centres: list[tuple] | None = None) -> DataFrame:
+    """Distance from each distinct clean position to every centre and which is nearest
+    (ties to the lower cluster id).  Centres default to those of the location clusters."""
+    from quarry.operators.clustering import nearest_centre
+    if centres is None:
+        centres, _ = location_centres(spark, data_dir)
+    pos = incidents(spark, data_dir).select("x", "y").distinct()
+    cid, _, dists = nearest_centre(["x", "y"], centres)
+    arr = F.array(*[F.struct(F.lit(i).alias("cluster_id"), d.alias("distance")) for i, d in enumerate(dists)])
+    return pos.select("x", "y", cid.alias("__n"), F.explode(arr).alias("__c")).select(
+        "x", "y", F.col("__c.cluster_id").cast("int").alias("cluster_id"), F.col("__c.distance").alias("distance"),
+        (F.col("__c.cluster_id") == F.col("__n")).alias("nearest"))
+
+
+def incident_kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 14)) -> DataFrame:
+    """k-means for k = 2…13 on clean incident positions: within-cluster sum of squares,
+    silhouette (squared distances, weighted by repeats) and the k with the best silhouette."""
+    from quarry.operators.clustering import fit_kmeans, silhouette, weighted_points
+    pts = weighted_points(incidents(spark, data_dir).select("x", "y"), ["x", "y"]).cache()
+    rows = []
+    for k in ks:
+        centres, cost, data = fit_kmeans(pts, ["x", "y"], k, seeds=(1,))
+        rows.append((k, float(cost), float(silhouette(data, centres, ["x", "y"]))))
+    best = max(rows, key=lambda r: (r[2], -r[0]))[0]
+    return spark.createDataFrame([(k, w, s, k == best) for k, w, s in rows],
+                                 "k int, wcss double, silhouette double, best boolean")
+
+
+PCA_FEATURES = ["x", "y", "year", "month", "hour", "minute", "weekday"]
+
+
+def incident_feature_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal components of position and calendar features (centred, unscaled),
+    with sign-fixed loadings and explained variance."""
+    from quarry.operators.clustering import pca_from_covariance
+    df = incidents(spark, data_dir).select("x", "y", F.year("dates").alias("year"), F.month("dates").alias("month"),
+                                           F.hour("dates").alias("hour"), F.minute("dates").alias("minute"),
+                                           F.weekday("dates").alias("weekday"))
+    vals, vecs, _ = pca_from_covariance(df, PCA_FEATURES)
+    ratio = vals / vals.sum()
+    cum = np.cumsum(ratio)
+    rows = [(j + 1, f, float(vecs[i, j]), float(ratio[j]), float(cum[j]))
+            for j in range(len(PCA_FEATURES)) for i, f in enumerate(PCA_FEATURES)]
+    return spark.createDataFrame(rows, "component int, feature string, loading double, explained_ratio double, "
+                                       "cumulative_ratio double")
+
+
+QUERIES += ["incident_location_clusters", "incident_cluster_distances", "incident_kmeans_sweep",
+            "incident_feature_pca"]

@@ -67,3 +67,40 @@ def test_knn_small_grid(spark):
         g = got[(got.x == qx) & (got.y == qy)].sort_values("rank")
         assert list(g.incident_id) == [i for _, i, _ in d]
         assert np.allclose(g.distance, [v for v, _, _ in d])
+
+
+def test_location_clusters_laws(spark, sf):
+    import numpy as np
+    got = C.incident_location_clusters(spark, sf).toPandas().sort_values("cluster_id")
+    pts = duck(sf, "WITH " + C.CLEAN_SQL + " SELECT x, y FROM clean")
+    assert len(got) == 12 and got["size"].sum() == len(pts) and (got["size"] > 0).all()
+    c = got[["cx", "cy"]].to_numpy()
+    d = ((pts[["x", "y"]].to_numpy()[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    assign = d.argmin(axis=1)
+    for i in range(12):
+        mean = pts[["x", "y"]].to_numpy()[assign == i].mean(axis=0)
+        assert np.allclose(mean, c[i], rtol=1e-6)
+    assert list(got.sort_values(["cx", "cy"]).cluster_id) == list(range(12))
+
+
+def test_cluster_distances_given_centres(spark, sf):
+    import numpy as np
+    centres = [(-123.3, 38.4), (-123.2, 38.5), (-123.25, 38.45)]
+    got = C.incident_cluster_distances(spark, sf, centres).toPandas()
+    pos = duck(sf, "WITH " + C.CLEAN_SQL + " SELECT DISTINCT x, y FROM clean")
+    assert len(got) == 3 * len(pos)
+    g = got.sort_values(["x", "y", "cluster_id"])
+    d = np.hypot(g.x - np.array([centres[i][0] for i in g.cluster_id]), g.y - np.array([centres[i][1] for i in g.cluster_id]))
+    assert np.allclose(g.distance, d)
+    assert (got.groupby(["x", "y"]).nearest.sum() == 1).all()
+
+
+def test_pca_matches_numpy(spark, sf):
+    import numpy as np
+    got = C.incident_feature_pca(spark, sf).toPandas()
+    df = duck(sf, "WITH " + C.CLEAN_SQL + """ SELECT x, y, year(dates) AS year, month(dates) AS month,
+              hour(dates) AS hour, minute(dates) AS minute, isodow(dates) - 1 AS weekday FROM clean""")
+    x = df[C.PCA_FEATURES].to_numpy(float)
+    vals = np.linalg.eigvalsh(np.cov(x.T, bias=True))[::-1]
+    ratio = got.drop_duplicates("component").sort_values("component").explained_ratio.to_numpy()
+    assert np.allclose(ratio, vals / vals.sum(), atol=1e-9)
