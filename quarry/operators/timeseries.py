@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
+
 
 def positions(df: DataFrame, key: str, ts: str, name: str = "t") -> DataFrame:
     """Zero-based row position within each series."""
@@ -92,4 +94,5 @@ def rsi(df: DataFrame, key: str, ts: str, x: str, n: int = 14, out: str = "rsi")
         return pd.DataFrame({key: pdf[key].to_numpy(), ts: pdf[ts].to_numpy(),
                              out: rsi_series(pdf[x].to_numpy(dtype=float), n)})
 
+    ship_package(df.sparkSession)
     return df.select(key, ts, x).groupBy(key).applyInPandas(run, schema)

@@ -20,7 +20,7 @@ from quarry.operators.aggregate import exact_quantiles
 from quarry.operators.evaluation import confusion_summary, roc_curve
 from quarry.operators.ranking import group_row_number
 from quarry.operators.regression import fit_table, ols
-from quarry.session import output_path
+from quarry.session import output_path, ship_package
 from quarry.sources import read_table, write_table
 
 RATES = ["singles_rate", "doubles_rate", "triples_rate", "hr_rate", "bb_rate"]
@@ -390,6 +390,7 @@ def roster_budget_select(spark: SparkSession, data_dir: str, cap: float = 20_000
     slots = {p: 1 for p in cheapest}
     slots["OF"] = slots.get("OF", 0) + 1
     cheapest.setdefault("OF", 0.0)
+    ship_package(spark)
     survivors = cands.groupBy("pos").applyInPandas(_frontier(slots), cands.schema).toPandas()
     picks = draft(survivors, slots, cheapest, cap)
     return spark.createDataFrame(

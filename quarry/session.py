@@ -73,3 +73,30 @@ def checkpoint(df, eager: bool = True):
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (grouped Pandas functions).
+
+    Zips the package once per context into a fresh driver folder and adds it
+    with ``addPyFile``; a cluster that installs the package on its executors
+    gets the same module either way.
+    """
+    import zipfile
+
+    import quarry
+
+    sc = spark.sparkContext
+    if getattr(sc, "_quarry_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(quarry.__file__))
+    root = os.path.dirname(pkg)
+    target = os.path.join(tempfile.mkdtemp(prefix="quarry-pkg-"), "quarry.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    sc._quarry_shipped = True
