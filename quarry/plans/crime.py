@@ -474,3 +474,31 @@ def incident_feature_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUERIES += ["incident_location_clusters", "incident_cluster_distances", "incident_kmeans_sweep",
             "incident_feature_pca"]
+
+
+def incident_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree class probabilities for unlabelled incidents (see ``crime_models``)."""
+    from quarry.plans import crime_models
+    return crime_models.incident_category_model(spark, data_dir)
+
+
+def incident_bagged_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed-bagged random forests on important features (see ``crime_models``)."""
+    from quarry.plans import crime_models
+    return crime_models.incident_bagged_forest(spark, data_dir)
+
+
+def incident_ensemble_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out log loss of the running mean of the first m forests (see ``crime_models``)."""
+    from quarry.plans import crime_models
+    return crime_models.incident_ensemble_loss_curve(spark, data_dir)
+
+
+def incident_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed-forward softmax network probabilities (see ``crime_models``)."""
+    from quarry.plans import crime_models
+    return crime_models.incident_mlp_classifier(spark, data_dir)
+
+
+QUERIES += ["incident_category_model", "incident_bagged_forest", "incident_ensemble_loss_curve",
+            "incident_mlp_classifier"]
