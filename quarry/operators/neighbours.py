@@ -3,12 +3,12 @@
 Reference rows are first collapsed to distinct positions (with their row
 count and their first k rows in tie-break order, kept by a partial top-k), so
 a position shared by a huge number of rows costs one candidate.  Positions
-are bucketed into square grid cells.  Each query position searches the block
-of cells within ring R of its own cell; every position outside that block is
-farther than ``R · cell`` away, so once the k-th nearest row found lies
-within ``R · cell`` the answer is exact.  Queries not yet settled double R
-and search again; settled ones leave the loop.  No query is ever paired with
-every reference row, and no group is gathered whole in one task.
+are bucketed into square grid cells sized from the data.  Each query searches
+the 3 × 3 block of cells around its own; every position outside that block is
+farther than one cell side away, so once the k-th nearest row found lies within
+one side the answer is exact.  Queries not yet settled search again on a grid
+of cells twice as large; settled ones leave the loop.  No query is ever paired
+with every reference row, and no group is gathered whole in one task.
 """
 
 from __future__ import annotations
@@ -39,47 +39,49 @@ def knn_positions(queries: DataFrame, refs: DataFrame, k: int, tie_cols: list[st
     Returns ``(x, y, rank, <tie_cols>, distance)`` with rank 1..k ordered by
     distance, then ``tie_cols``.  Fewer than k rows come back only when the
     reference table holds fewer than k rows.
+
+    Round r uses cells of side ``cell · 2^r`` and searches the 3 × 3 block
+    around the query's cell, so every query explodes to nine cells whatever
+    the radius, and the block is complete up to distance ``cell · 2^r``.
     """
-    spark = refs.sparkSession
     w_pos = Window.partitionBy("__px", "__py").orderBy(*tie_cols)
     firsts = refs.select(F.col(x).alias("__px"), F.col(y).alias("__py"), *tie_cols) \
         .withColumn("__r", F.row_number().over(w_pos)).filter(F.col("__r") <= k)
     counts = refs.groupBy(F.col(x).alias("__px"), F.col(y).alias("__py")).agg(F.count(F.lit(1)).alias("__n"))
     lists = firsts.groupBy("__px", "__py").agg(
         F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in tie_cols]))).alias("__rows"))
-    positions = counts.join(lists, ["__px", "__py"])
+    positions = checkpoint(counts.join(lists, ["__px", "__py"]))
     x0, y0, cell, nx, ny = _grid(positions.withColumnRenamed("__px", "x_").withColumnRenamed("__py", "y_"),
                                  "x_", "y_", per_cell)
-
-    def cell_of(cx, cy):
-        return (F.floor((cx - F.lit(x0)) / cell).cast("long"), F.floor((cy - F.lit(y0)) / cell).cast("long"))
-
-    pcx, pcy = cell_of(F.col("__px"), F.col("__py"))
-    positions = checkpoint(positions.withColumn("__cx", pcx).withColumn("__cy", pcy))
-    total_rows = positions.agg(F.sum("__n")).first()[0] or 0
-
-    qcx, qcy = cell_of(F.col("__qx"), F.col("__qy"))
-    pending = queries.select(F.col(x).alias("__qx"), F.col(y).alias("__qy")).distinct() \
-        .withColumn("__qcx", qcx).withColumn("__qcy", qcy)
-    pending = checkpoint(pending)
+    pending = checkpoint(queries.select(F.col(x).alias("__qx"), F.col(y).alias("__qy")).distinct())
     results = []
-    radius = 1
+    level = 0
+    q = ["__qx", "__qy"]
     while True:
-        ring = F.sequence(F.lit(-radius), F.lit(radius))
-        block = pending.withColumn("__dx", F.explode(ring)).withColumn("__dy", F.explode(ring)).select(
-            "__qx", "__qy", "__qcx", "__qcy", (F.col("__qcx") + F.col("__dx")).alias("__cx"),
-            (F.col("__qcy") + F.col("__dy")).alias("__cy"))
-        cand = block.join(positions, ["__cx", "__cy"]).withColumn(
+        side = cell * (2 ** level)
+        span_x, span_y = int(math.ceil(nx * cell / side)), int(math.ceil(ny * cell / side))
+
+        def cell_of(cx, cy):
+            return (F.floor((cx - F.lit(x0)) / side).cast("long"), F.floor((cy - F.lit(y0)) / side).cast("long"))
+
+        pcx, pcy = cell_of(F.col("__px"), F.col("__py"))
+        level_pos = positions.withColumn("__cx", pcx).withColumn("__cy", pcy)
+        qcx, qcy = cell_of(F.col("__qx"), F.col("__qy"))
+        ring = F.sequence(F.lit(-1), F.lit(1))
+        block = pending.withColumn("__qcx", qcx).withColumn("__qcy", qcy) \
+            .withColumn("__dx", F.explode(ring)).withColumn("__dy", F.explode(ring)).select(
+                *q, "__qcx", "__qcy", (F.col("__qcx") + F.col("__dx")).alias("__cx"),
+                (F.col("__qcy") + F.col("__dy")).alias("__cy"))
+        cand = block.join(level_pos, ["__cx", "__cy"]).withColumn(
             "__d", F.sqrt(F.pow(F.col("__px") - F.col("__qx"), 2) + F.pow(F.col("__py") - F.col("__qy"), 2)))
-        q = ["__qx", "__qy"]
         upto = Window.partitionBy(*q).orderBy("__d").rangeBetween(Window.unboundedPreceding, 0)
         cand = cand.withColumn("__cum", F.sum("__n").over(upto)).withColumn(
             "__tied", F.sum("__n").over(Window.partitionBy(*q, "__d")))
-        covers_all = ((F.col("__qcx") - radius <= 0) & (F.col("__qcx") + radius >= nx - 1)
-                      & (F.col("__qcy") - radius <= 0) & (F.col("__qcy") + radius >= ny - 1))
+        covers_all = ((F.col("__qcx") - 1 <= 0) & (F.col("__qcx") + 1 >= span_x - 1)
+                      & (F.col("__qcy") - 1 <= 0) & (F.col("__qcy") + 1 >= span_y - 1))
         status = cand.groupBy(*q).agg(
             F.min(F.when(F.col("__cum") >= k, F.col("__d"))).alias("__dk"), F.first(covers_all).alias("__all"))
-        settled = status.filter(F.col("__all") | (F.col("__dk") <= F.lit(radius * cell))).select(*q)
+        settled = status.filter(F.col("__all") | (F.col("__dk") <= F.lit(side))).select(*q)
         cand = checkpoint(cand.join(settled, q, "left_semi"))
         needed = cand.filter(F.col("__cum") - F.col("__tied") < k)
         rows = needed.select(*q, "__d", F.explode("__rows").alias("__row")).select(
@@ -89,10 +91,9 @@ def knn_positions(queries: DataFrame, refs: DataFrame, k: int, tie_cols: list[st
         pending = checkpoint(pending.join(settled, q, "left_anti"))
         if pending.isEmpty():
             break
-        if radius > max(nx, ny) + 1:
-            # The block already covers the whole grid: everything left has all rows.
+        if span_x <= 1 and span_y <= 1 and level > 64:
             raise RuntimeError("nearest-neighbour search did not settle")
-        radius *= 2
+        level += 1
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
