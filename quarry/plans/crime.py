@@ -502,3 +502,13 @@ def incident_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUERIES += ["incident_category_model", "incident_bagged_forest", "incident_ensemble_loss_curve",
             "incident_mlp_classifier"]
+
+
+def incident_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold stacked forest and logistic models under a logistic meta-model
+    (see ``crime_models``)."""
+    from quarry.plans import crime_models
+    return crime_models.incident_stacked_ensemble(spark, data_dir)
+
+
+QUERIES += ["incident_stacked_ensemble"]

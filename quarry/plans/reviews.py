@@ -226,3 +226,69 @@ def sentiment_vote_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUERIES = ["review_tokens", "review_vocabulary", "review_padded_sequences", "review_presence_features",
            "review_training_batches", "review_naive_bayes", "sentiment_vote_model"]
+
+
+# ---------------------------------------------------------------- convolutional features
+
+def conv_weights(vocab_size: int, dim: int = 16, filters: int = 8, widths=(3, 4, 5), seed: int = 7):
+    """Seeded embedding table (row 0 is the all-zero padding/unknown vector) and
+    filter banks, standing in for weights supplied by a trained network."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    emb = rng.normal(0, 0.5, (vocab_size + 1, dim))
+    emb[0] = 0.0
+    banks = {w: rng.normal(0, 1.0 / np.sqrt(w * dim), (w, dim, filters)) for w in widths}
+    return emb, banks
+
+
+def sequence_features(seqs: DataFrame, emb, banks) -> DataFrame:
+    """Embed each id sequence, convolve with each filter width, ReLU, max over
+    positions, and concatenate; one Arrow batch of reviews at a time."""
+    import numpy as np
+    import pandas as pd
+
+    widths = sorted(banks)
+    n_out = sum(banks[w].shape[2] for w in widths)
+    bc = seqs.sparkSession.sparkContext.broadcast((emb, banks))
+
+    def run(batches):
+        e, b = bc.value
+        for pdf in batches:
+            feats = []
+            for ids in pdf["ids"]:
+                x = e[np.asarray(ids, dtype=np.int64)] if len(ids) else np.zeros((0, e.shape[1]))
+                row = []
+                for w in widths:
+                    f = b[w]
+                    if len(x) < w:
+                        row.append(np.zeros(f.shape[2]))
+                        continue
+                    windows = np.stack([x[i:len(x) - w + 1 + i] for i in range(w)], axis=1)
+                    conv = np.einsum("pwd,wdf->pf", windows, f)
+                    row.append(np.maximum(conv, 0).max(axis=0))
+                feats.append(np.concatenate(row).tolist() if row else [0.0] * n_out)
+            yield pd.DataFrame({"review_id": pdf["review_id"], "features": feats})
+
+    from quarry.session import ship_package
+    ship_package(seqs.sparkSession)
+    return seqs.select("review_id", "ids").mapInPandas(run, "review_id long, features array<double>")
+
+
+def review_sequence_features(spark: SparkSession, data_dir: str, max_vocab: int = 20000) -> DataFrame:
+    """Convolutional features (widths 3, 4, 5; ReLU; max over positions) of each review's
+    token ids, with ids beyond the ``max_vocab`` most frequent mapped to the zero
+    vector, so the broadcast weights have a fixed size bound."""
+    tok = tokenised(spark, data_dir).cache()
+    vocab = vocabulary(tok).filter(F.col("token") != PAD)
+    ranked = global_row_number(vocab.select("token", "count"), [F.col("count").desc(), "token"], "__id")
+    ranked = ranked.filter(F.col("__id") <= max_vocab)
+    pos = tok.select("review_id", F.posexplode("tokens").alias("pos", "token"))
+    ids = pos.join(ranked.select("token", "__id"), "token", "left").groupBy("review_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", F.coalesce("__id", F.lit(0)).alias("id")))).alias("__s"))
+    seqs = tok.select("review_id").join(ids, "review_id", "left").select(
+        "review_id", F.coalesce(F.transform("__s", lambda s: s["id"]), F.array().cast("array<long>")).alias("ids"))
+    emb, banks = conv_weights(max_vocab)
+    return sequence_features(seqs, emb, banks)
+
+
+QUERIES += ["review_sequence_features"]

@@ -62,3 +62,25 @@ def test_naive_bayes_and_votes(spark, sf):
     assert set(np.round(votes.confidence, 6)) <= {0.6, 0.8, 1.0}
     acc = (votes.label.to_numpy() == labels.loc[votes.review_id].to_numpy()).mean()
     assert acc >= 0.7
+
+
+def test_sequence_features_brute_force(spark, sf):
+    got = V.review_sequence_features(spark, sf).toPandas().set_index("review_id")
+    tok = duck(sf, V.REVIEW_TOKENS_SQL).set_index("review_id")
+    vocab = duck(sf, "WITH " + V.VOCAB_SQL + " SELECT * FROM vocab WHERE token <> '<PAD/>'")
+    vocab = vocab.sort_values(["count", "token"], ascending=[False, True], key=None).reset_index(drop=True)
+    order = {t: i + 1 for i, t in enumerate(vocab.sort_values("id").token)}
+    emb, banks = V.conv_weights(20000)
+    assert len(got) == len(tok)
+    for rid in list(tok.index[:20]):
+        ids = [order.get(t, 0) if order.get(t, 0) <= 20000 else 0 for t in tok.loc[rid, "tokens"]]
+        x = emb[np.array(ids, dtype=int)] if ids else np.zeros((0, emb.shape[1]))
+        expect = []
+        for w in sorted(banks):
+            f = banks[w]
+            if len(x) < w:
+                expect += [0.0] * f.shape[2]
+                continue
+            conv = np.array([np.einsum("wd,wdf->f", x[i:i + w], f) for i in range(len(x) - w + 1)])
+            expect += list(np.maximum(conv, 0).max(axis=0))
+        assert np.allclose(got.loc[rid, "features"], expect)
