@@ -512,3 +512,12 @@ def incident_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERIES += ["incident_stacked_ensemble"]
+
+
+def incident_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AdaBoost (SAMME) over 100 rounds at rate 0.1 around small forests (see ``crime_models``)."""
+    from quarry.plans import crime_models
+    return crime_models.incident_adaboost(spark, data_dir)
+
+
+QUERIES += ["incident_adaboost"]
