@@ -521,3 +521,12 @@ def incident_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERIES += ["incident_adaboost"]
+
+
+def incident_category_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learnt level vectors of the categorical columns feeding a network (see ``crime_models``)."""
+    from quarry.plans import crime_models
+    return crime_models.incident_category_embeddings(spark, data_dir)
+
+
+QUERIES += ["incident_category_embeddings"]
