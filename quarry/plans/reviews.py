@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_key
@@ -292,3 +292,50 @@ def review_sequence_features(spark: SparkSession, data_dir: str, max_vocab: int
 
 
 QUERIES += ["review_sequence_features"]
+
+
+# ---------------------------------------------------------------- adjective vocabulary
+
+# Common short adjectives that suffix rules miss.
+COMMON_ADJECTIVES = [
+    "good", "bad", "great", "best", "better", "worse", "worst", "new", "old", "big", "small", "long", "short",
+    "high", "low", "real", "true", "false", "nice", "fine", "poor", "rich", "dull", "fun", "funny", "boring",
+    "happy", "sad", "hard", "easy", "cheap", "dark", "bright", "strong", "weak", "slow", "fast", "quick",
+    "smart", "dumb", "cool", "warm", "cold", "hot", "fresh", "stale", "sweet", "bitter", "clean", "dirty",
+    "full", "empty", "free", "safe", "sure", "clear", "simple", "whole", "main", "major", "minor", "only",
+    "same", "other", "last", "next", "early", "late", "young", "odd", "rare", "wrong", "right", "awful",
+    "superb", "lovely", "ugly", "silly", "weird", "flat", "bland", "solid", "tight", "loose", "deep",
+]
+# Word endings that mark most English adjectives.
+ADJECTIVE_SUFFIXES = ["able", "ible", "ful", "ous", "ive", "less", "ish", "ic", "ical", "al", "ent", "ant",
+                      "est", "y"]
+
+
+def word_classes(tokens: DataFrame) -> DataFrame:
+    """A (word, word_class) table derived from the tokens themselves: words of four or
+    more letters with an adjective ending, plus the common short adjectives."""
+    words = tokens.select(F.explode("tokens").alias("word")).distinct().filter(F.col("word").rlike("^[a-z]+$"))
+    pattern = "^[a-z]{2,}(" + "|".join(ADJECTIVE_SUFFIXES) + ")$"
+    is_adj = (F.length("word") >= 4) & F.col("word").rlike(pattern) | F.col("word").isin(COMMON_ADJECTIVES)
+    return words.select("word", F.when(is_adj, "adjective").otherwise("other").alias("word_class"))
+
+
+def filtered_vocabulary(tokens: DataFrame, lexicon: DataFrame, word_class: str = "adjective",
+                        size: int = 5000) -> DataFrame:
+    """The ``size`` most frequent lower-cased tokens of one word class, ties by token."""
+    words = lexicon.filter(F.col("word_class") == word_class).select(F.col("word").alias("token"))
+    counts = tokens.select(F.explode("tokens").alias("token")).join(words, "token", "left_semi") \
+        .groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+    top = counts.orderBy(F.col("count").desc(), "token").limit(size)
+    w = Window.orderBy(F.col("count").desc(), "token")
+    # The window runs over at most ``size`` rows.
+    return top.select("token", "count", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def review_adjective_vocabulary(spark: SparkSession, data_dir: str, size: int = 5000) -> DataFrame:
+    """The 5000 most frequent lower-cased adjectives of the labelled reviews."""
+    tok = tokenised(spark, data_dir).filter(F.col("label").isNotNull()).cache()
+    return filtered_vocabulary(tok, word_classes(tok), "adjective", size)
+
+
+QUERIES += ["review_adjective_vocabulary"]

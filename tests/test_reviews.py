@@ -84,3 +84,17 @@ def test_sequence_features_brute_force(spark, sf):
             conv = np.array([np.einsum("wd,wdf->f", x[i:i + w], f) for i in range(len(x) - w + 1)])
             expect += list(np.maximum(conv, 0).max(axis=0))
         assert np.allclose(got.loc[rid, "features"], expect)
+
+
+def test_filtered_vocabulary(spark):
+    # Made-up tokens and word classes for the test.
+    toks = spark.createDataFrame([(["good", "plot", "good", "awful"],), (["plot", "awful", "good"],)], "tokens array<string>")
+    lex = spark.createDataFrame([("good", "adjective"), ("awful", "adjective"), ("plot", "other")], "word string, word_class string")
+    got = [tuple(r) for r in V.filtered_vocabulary(toks, lex, size=1).collect()]
+    assert got == [("good", 3, 1)]
+
+
+def test_adjective_vocabulary(spark, sf):
+    got = V.review_adjective_vocabulary(spark, sf).toPandas()
+    assert len(got) <= 5000 and got.token.is_unique
+    assert (got.sort_values("rank")["count"].diff().fillna(0) <= 0).all()
