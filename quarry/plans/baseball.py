@@ -74,8 +74,8 @@ def baseball_tables_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         df = df.cache()
         bad = F.size("failed_checks") > 0
         write_table(df.filter(bad).select(*cols, "failed_checks"),
-                    output_path(spark, "baseball_tables_ingest", f"{name}_quarantine"))
-        write_table(df.filter(~bad).select(*cols), output_path(spark, "baseball_tables_ingest", name))
+                    output_path(spark, "baseball_tables_ingest", f"{name}_quarantine", data_dir))
+        write_table(df.filter(~bad).select(*cols), output_path(spark, "baseball_tables_ingest", name, data_dir))
         counts = df.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(~bad, 1)).alias("kept")).first()
         summary.append((name, counts["read"], counts["kept"], counts["read"] - counts["kept"]))
     return spark.createDataFrame(
@@ -481,7 +481,7 @@ def playoff_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(t, b) for t, b in zip(["intercept", *feats], coefs)]
     rows += [("test_accuracy", report["accuracy"]), ("majority_baseline", report["baseline"]), ("test_auc", auc)]
     spark.createDataFrame(rows, "name string, value double").write.mode("overwrite").parquet(
-        output_path(spark, "playoff_logistic_model", "report"))
+        output_path(spark, "playoff_logistic_model", "report", data_dir))
     return scored
 
 
@@ -528,7 +528,7 @@ def playoff_tree_models(spark: SparkSession, data_dir: str, boosted_trees: int =
         report.append((name, acc, auc))
         out = scored if out is None else out.unionByName(scored)
     spark.createDataFrame(report, "model string, accuracy double, auc double").write.mode("overwrite").parquet(
-        output_path(spark, "playoff_tree_models", "report"))
+        output_path(spark, "playoff_tree_models", "report", data_dir))
     return out.select("model", "team_id", "year_id", "probability", "predicted")
 
 

@@ -78,7 +78,7 @@ CLEAN_SQL = """customers AS (
 
 def churn_customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate customers, normalise text levels, derive model columns; write the table."""
-    path = write_table(customers(spark, data_dir), output_path(spark, "churn_customers_clean", "customers"))
+    path = write_table(customers(spark, data_dir), output_path(spark, "churn_customers_clean", "customers", data_dir))
     return spark.read.parquet(path).select(*CUSTOMER_COLUMNS)
 
 
@@ -266,10 +266,10 @@ def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     report = confusion_summary(
         scored.withColumn("__pred", (F.col("probability") > 0.5).cast("int")), "exited", "__pred"
     )
-    model.write().overwrite().save(output_path(spark, "churn_logistic_model", "model"))
+    model.write().overwrite().save(output_path(spark, "churn_logistic_model", "model", data_dir))
     spark.createDataFrame([tuple(float(v) for v in report.values())],
                           ", ".join(f"{k} double" for k in report)).write.mode(
-        "overwrite").parquet(output_path(spark, "churn_logistic_model", "test_report"))
+        "overwrite").parquet(output_path(spark, "churn_logistic_model", "test_report", data_dir))
     coefs = [("intercept", float(model.intercept))] + [
         (t, float(b)) for t, b in zip(MODEL_TERMS, model.coefficients.toArray())
     ]
@@ -283,7 +283,7 @@ def churn_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _, scored = fit_churn_model(spark, data_dir)
     test = scored.select("customer_id", "exited", "probability").cache()
     ranked = test.orderBy(F.col("probability").desc(), "customer_id")
-    write_table(ranked, output_path(spark, "churn_gains_table", "ranked_scores"), fmt="csv")
+    write_table(ranked, output_path(spark, "churn_gains_table", "ranked_scores", data_dir), fmt="csv")
     return gains_table(test, "exited", "probability", "customer_id")
 
 

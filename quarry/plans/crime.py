@@ -53,9 +53,9 @@ def incidents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine placeholder positions, normalise addresses, drop repeats, and write
     the labelled and unlabelled tables."""
     raw = read_table(spark, data_dir, "incidents")
-    write_table(raw.filter(F.col("y") == PLACEHOLDER_Y), output_path(spark, "incidents_ingest", "quarantine"))
+    write_table(raw.filter(F.col("y") == PLACEHOLDER_Y), output_path(spark, "incidents_ingest", "quarantine", data_dir))
     clean = clean_incidents(raw).withColumn("labelled", F.col("category").isNotNull())
-    path = write_table(clean, output_path(spark, "incidents_ingest", "incidents"), partition_by=["labelled"])
+    path = write_table(clean, output_path(spark, "incidents_ingest", "incidents", data_dir), partition_by=["labelled"])
     return spark.read.parquet(path).select(*raw.columns, F.col("labelled").cast("boolean").alias("labelled"))
 
 
@@ -421,7 +421,7 @@ def incident_location_clusters(spark: SparkSession, data_dir: str, k: int = 12)
     sizes = {r["c"]: r["n"] for r in pts.groupBy(cid.alias("c")).agg(F.sum("weight").alias("n")).collect()}
     rows = [(i, cx, cy, int(sizes.get(i, 0))) for i, (cx, cy) in enumerate(centres)]
     out = spark.createDataFrame(rows, "cluster_id int, cx double, cy double, size long")
-    write_table(out, output_path(spark, "incident_location_clusters", "centres"))
+    write_table(out, output_path(spark, "incident_location_clusters", "centres", data_dir))
     return out
 
 

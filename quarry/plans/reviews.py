@@ -209,15 +209,15 @@ def score_votes(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumn("label", label).withColumn("confidence", conf)
 
 
-def vote_model_path(spark) -> str:
-    return output_path(spark, "sentiment_vote_model", "model")
+def vote_model_path(spark, data_dir: str) -> str:
+    return output_path(spark, "sentiment_vote_model", "model", data_dir)
 
 
 def sentiment_vote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five polarity classifiers combined by majority vote, scored on held-out reviews;
     the vocabulary and the five models are saved as one pipeline and reloaded."""
     model, data = fit_vote_model(spark, data_dir)
-    path = vote_model_path(spark)
+    path = vote_model_path(spark, data_dir)
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     test = data.filter(F.col("is_test")).drop("label")

@@ -37,9 +37,9 @@ def turnstile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         | (F.col("entries_hourly") < 0) | (F.col("exits_hourly") < 0)
     )
     flagged = raw.withColumn("__bad", F.coalesce(bad, F.lit(True)))
-    write_table(flagged.filter("__bad").drop("__bad"), output_path(spark, "turnstile_ingest", "quarantine"))
+    write_table(flagged.filter("__bad").drop("__bad"), output_path(spark, "turnstile_ingest", "quarantine", data_dir))
     clean = flagged.filter(~F.col("__bad")).drop("__bad").distinct().withColumn("date", F.to_date(ts))
-    path = write_table(clean, output_path(spark, "turnstile_ingest", "turnstiles"), partition_by=["date"])
+    path = write_table(clean, output_path(spark, "turnstile_ingest", "turnstiles", data_dir), partition_by=["date"])
     return spark.read.parquet(path).select(*clean.columns)
 
 

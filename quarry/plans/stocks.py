@@ -32,9 +32,9 @@ def invalid_bar():
 def prices_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check bars, quarantine invalid ones, drop repeats and write the table partitioned by symbol."""
     raw = read_table(spark, data_dir, "prices")
-    write_table(raw.filter(invalid_bar()), output_path(spark, "prices_ingest", "quarantine"))
+    write_table(raw.filter(invalid_bar()), output_path(spark, "prices_ingest", "quarantine", data_dir))
     clean = raw.filter(~invalid_bar()).distinct()
-    path = write_table(clean, output_path(spark, "prices_ingest", "prices"), partition_by=[KEY])
+    path = write_table(clean, output_path(spark, "prices_ingest", "prices", data_dir), partition_by=[KEY])
     return spark.read.parquet(path).select(*raw.columns)
 
 
@@ -130,7 +130,7 @@ def price_indicator_panel(spark: SparkSession, data_dir: str, open_col: str = "o
         KEY, TS, F.col(open_col).alias("open"), "high", "low", F.col(close_col).alias("close"), "volume",
         F.when(F.col(close_col) >= F.col(open_col), "up").otherwise("down").alias("direction"),
         "ma_20", "ma_100", "macd", "signal", "hist", "rsi", zone.alias("zone"))
-    path = write_table(out, output_path(spark, "price_indicator_panel", "panel"), partition_by=[KEY])
+    path = write_table(out, output_path(spark, "price_indicator_panel", "panel", data_dir), partition_by=[KEY])
     return spark.read.parquet(path).select(*out.columns)
 
 

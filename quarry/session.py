@@ -56,14 +56,22 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def output_path(spark: SparkSession, job: str, name: str) -> str:
-    """A fresh folder under the shared folder for one job's written tables."""
+def output_path(spark: SparkSession, job: str, name: str, data_dir: str | None = None) -> str:
+    """A folder under the shared folder for one job's written tables, per run and per
+    input folder (so one session can run a job on several inputs)."""
     base = shared_dir(spark)
     run = spark.conf.get("quarry.run.id", None)
     if run is None:
         run = uuid.uuid4().hex[:12]
         spark.conf.set("quarry.run.id", run)
-    return f"{base}/quarry-out/{run}/{job}/{name}"
+    tag = input_tag(data_dir) if data_dir else "any"
+    return f"{base}/quarry-out/{run}/{job}/{tag}/{name}"
+
+
+def input_tag(data_dir: str) -> str:
+    """Short stable tag of an input folder, for outputs that later jobs reuse."""
+    import hashlib
+    return hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
 
 
 def checkpoint(df, eager: bool = True):

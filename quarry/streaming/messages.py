@@ -51,10 +51,10 @@ def parse(feed: DataFrame) -> DataFrame:
         F.col("__j.text").alias("text"), F.col("__j.lang").alias("lang"), F.col("__j.user.handle").alias("handle"))
 
 
-def _run(stream: DataFrame, spark: SparkSession, job: str, name: str) -> str:
-    path = output_path(spark, job, name)
+def _run(stream: DataFrame, spark: SparkSession, job: str, name: str, data_dir: str) -> str:
+    path = output_path(spark, job, name, data_dir)
     query = stream.writeStream.format("parquet").outputMode("append") \
-        .option("checkpointLocation", output_path(spark, job, f"_checkpoints/{name}")) \
+        .option("checkpointLocation", output_path(spark, job, f"_checkpoints/{name}", data_dir)) \
         .trigger(availableNow=True).start(path)
     query.awaitTermination()
     return path
@@ -71,11 +71,11 @@ def messages_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     their own table, messages appended once per msg_id."""
     parsed = parse(read_feed(spark, data_dir))
     _run(parsed.filter(F.col("kind") == "bad").select("msg_id", "ts", "payload"), spark,
-         "messages_ingest_stream", "quarantine")
+         "messages_ingest_stream", "quarantine", data_dir)
     _run(parsed.filter(F.col("kind") == "notice").select("msg_id", "ts", "payload"), spark,
-         "messages_ingest_stream", "notices")
+         "messages_ingest_stream", "notices", data_dir)
     path = _run(messages(read_feed(spark, data_dir)).select("msg_id", "ts", "created_at", "text", "lang", "handle"),
-                spark, "messages_ingest_stream", "messages")
+                spark, "messages_ingest_stream", "messages", data_dir)
     return spark.read.parquet(path).select("msg_id", "ts", "created_at", "text", "lang", "handle")
 
 
@@ -87,14 +87,14 @@ def tracked(feed: DataFrame, terms=TERMS) -> DataFrame:
 
 def message_stream_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live messages that mention a tracked term, one row per (msg_id, term)."""
-    path = _run(tracked(read_feed(spark, data_dir)), spark, "message_stream_track", "tracked")
+    path = _run(tracked(read_feed(spark, data_dir)), spark, "message_stream_track", "tracked", data_dir)
     return spark.read.parquet(path).select("msg_id", "term", "ts", "text")
 
 
 def _vote_model(spark, data_dir) -> PipelineModel:
     """Load the saved vote model; train and save it from the reviews first if absent."""
     from quarry.plans import reviews
-    path = reviews.vote_model_path(spark)
+    path = reviews.vote_model_path(spark, data_dir)
     try:
         return PipelineModel.load(path)
     except Exception:
@@ -114,7 +114,7 @@ def labelled_stream(spark, data_dir, min_confidence: float = 0.8) -> DataFrame:
 def message_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score tracked messages with the saved vote model and append labels with at least
     four of five votes to the checkpointed label log."""
-    path = _run(labelled_stream(spark, data_dir), spark, "message_stream_classify", "label_log")
+    path = _run(labelled_stream(spark, data_dir), spark, "message_stream_classify", "label_log", data_dir)
     return spark.read.parquet(path).select("msg_id", "ts", "label", "confidence")
 
 
