@@ -87,9 +87,12 @@ def truncated_beta_summary(a: float, b: float, upper: float, grid: int = 20001):
 
 
 def beta_mean_truncated(a: float, b: float, upper: float) -> float:
-    """Exact mean of Beta(a, b) restricted to [0, upper]: ratio of incomplete betas."""
-    num = betainc_reg(a + 1, b, upper) * math.exp(
-        math.lgamma(a + 1) + math.lgamma(b) - math.lgamma(a + b + 1)
-    )
-    den = betainc_reg(a, b, upper) * math.exp(math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b))
-    return num / den
+    """Exact mean of Beta(a, b) restricted to [0, upper].
+
+    Uses B(a + 1, b)/B(a, b) = a/(a + b), so only ratios of regularised
+    incomplete betas remain and nothing underflows for large counts.
+    """
+    den = betainc_reg(a, b, upper)
+    if den <= 0:
+        return upper
+    return a / (a + b) * betainc_reg(a + 1, b, upper) / den

@@ -444,10 +444,13 @@ def incident_kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 14)) -
     silhouette (squared distances, weighted by repeats) and the k with the best silhouette."""
     from quarry.operators.clustering import fit_kmeans, silhouette, weighted_points
     pts = weighted_points(incidents(spark, data_dir).select("x", "y"), ["x", "y"]).cache()
-    rows = []
-    for k in ks:
+    from quarry.operators.parallel import parallel_map
+
+    def one(k):
         centres, cost, data = fit_kmeans(pts, ["x", "y"], k, seeds=(1,))
-        rows.append((k, float(cost), float(silhouette(data, centres, ["x", "y"]))))
+        return (k, float(cost), float(silhouette(data, centres, ["x", "y"])))
+
+    rows = parallel_map(one, ks)
     best = max(rows, key=lambda r: (r[2], -r[0]))[0]
     return spark.createDataFrame([(k, w, s, k == best) for k, w, s in rows],
                                  "k int, wcss double, silhouette double, best boolean")
