@@ -60,7 +60,7 @@ def apply_filter(df: DataFrame, x: str, key: str, ts: str, n: int, out: str, t:
 
 def rsi_series(x: np.ndarray, n: int = 14) -> np.ndarray:
     """RSI with the seed over the first n + 1 differences, then Wilder-style updates
-    that re-apply the change into each row (the original analysis's rule)."""
+    that re-apply the change into each row (the seed window overlaps the first updates)."""
     out = np.full(len(x), np.nan)
     if len(x) < n + 2:
         return out
