@@ -36,9 +36,8 @@ def filter_weights(n: int) -> list[float]:
     return [r / s for r in raw]
 
 
-def finite_filter(x: Column | str, key: str, ts: str, n: int, t: str = "t", size: str = "__size") -> Column:
-    """``f[t] = Σ_j w_j · x[t − j]`` for t ≥ n − 1; rows t < n take f[n]; series of
-    n rows or fewer give null.  ``size`` must hold the series length."""
+def finite_filter(x: Column | str, key: str, ts: str, n: int) -> Column:
+    """``Σ_j w_j · x[t − j]`` over the last n rows (meaningful for t ≥ n − 1)."""
     col = F.col(x) if isinstance(x, str) else x
     w = Window.partitionBy(key).orderBy(ts)
     terms = [F.lit(wj) * F.lag(col, j).over(w) for j, wj in enumerate(filter_weights(n))]
@@ -50,8 +49,9 @@ def finite_filter(x: Column | str, key: str, ts: str, n: int, t: str = "t", size
 
 def apply_filter(df: DataFrame, x: str, key: str, ts: str, n: int, out: str, t: str = "t",
                  size: str = "__size") -> DataFrame:
-    """Add column ``out`` = the finite filter of ``x`` with the back-fill rule."""
-    raw = finite_filter(x, key, ts, n, t, size)
+    """Add column ``out`` = the finite filter of ``x``: rows t < n take f[n]; series of
+    n rows or fewer give null.  ``size`` must hold the series length."""
+    raw = finite_filter(x, key, ts, n)
     df = df.withColumn("__f", F.when(F.col(t) >= n - 1, raw))
     fill = F.max(F.when(F.col(t) == n, F.col("__f"))).over(Window.partitionBy(key))
     value = F.when(F.col(size) <= n, F.lit(None)).when(F.col(t) < n, fill).otherwise(F.col("__f"))
