@@ -326,9 +326,15 @@ def neighbours(spark, data_dir, k: int = 20):
     position its k nearest labelled rows ordered by distance, incident_id, category."""
     from quarry.operators.neighbours import knn_positions
     clean = incidents(spark, data_dir)
-    lab = clean.filter(F.col("category").isNotNull()).select("incident_id", "category", "x", "y")
     queries = clean.filter(F.col("category").isNull()).select("incident_id", "x", "y").distinct()
-    return queries, knn_positions(queries, lab, k, ["incident_id", "category"])
+    # The neighbour table is written once per input and reused by both neighbour jobs.
+    path = output_path(spark, "incident_neighbours", f"k{k}", data_dir)
+    try:
+        return queries, spark.read.parquet(path)
+    except Exception:
+        lab = clean.filter(F.col("category").isNotNull()).select("incident_id", "category", "x", "y")
+        write_table(knn_positions(queries, lab, k, ["incident_id", "category"]), path)
+        return queries, spark.read.parquet(path)
 
 
 def incident_neighbour_shares(spark: SparkSession, data_dir: str, ks=(5, 20)) -> DataFrame:
@@ -430,7 +436,12 @@ def incident_cluster_distances(spark: SparkSession, data_dir: str, centres: list
     (ties to the lower cluster id).  Centres default to those of the location clusters."""
     from quarry.operators.clustering import nearest_centre
     if centres is None:
-        centres, _ = location_centres(spark, data_dir)
+        try:
+            # The centres written by incident_location_clusters for this input.
+            saved = spark.read.parquet(output_path(spark, "incident_location_clusters", "centres", data_dir))
+            centres = [(r.cx, r.cy) for r in saved.orderBy("cluster_id").collect()]
+        except Exception:
+            centres, _ = location_centres(spark, data_dir)
     pos = incidents(spark, data_dir).select("x", "y").distinct()
     cid, _, dists = nearest_centre(["x", "y"], centres)
     arr = F.array(*[F.struct(F.lit(i).alias("cluster_id"), d.alias("distance")) for i, d in enumerate(dists)])

@@ -104,3 +104,13 @@ def test_pca_matches_numpy(spark, sf):
     vals = np.linalg.eigvalsh(np.cov(x.T, bias=True))[::-1]
     ratio = got.drop_duplicates("component").sort_values("component").explained_ratio.to_numpy()
     assert np.allclose(ratio, vals / vals.sum(), atol=1e-9)
+
+
+def test_cluster_distances_use_saved_centres(spark, sf):
+    centres = C.incident_location_clusters(spark, sf).toPandas().sort_values("cluster_id")
+    got = C.incident_cluster_distances(spark, sf).toPandas()
+    assert set(got.cluster_id) == set(range(12))
+    assert (got.groupby(["x", "y"]).nearest.sum() == 1).all()
+    sizes = got[got.nearest].merge(
+        duck(sf, "WITH " + C.CLEAN_SQL + " SELECT x, y, count(*) AS n FROM clean GROUP BY x, y"), on=["x", "y"])
+    assert sizes.groupby("cluster_id").n.sum().reindex(range(12)).tolist() == centres["size"].tolist()
