@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (conversations, exact_dedup, language_id, packing, phrase_index, sentence_spans, sharding,
-                        simhash, toxicity)
+                        simhash, suffix_dedup, toxicity)
 from quarry.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -58,6 +58,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that occur in an earlier one."""
+    return suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word phrases of the benchmark."""
     found = phrase_index.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -68,7 +68,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = rows.schema["doc_id"].dataType.simpleString()
     spans = stored(rows.mapInArrow(find, f"doc_id {kind}, span binary, start int, end int"), "spans")
     place = F.struct("doc_id", "start")
-    first = spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    first = spans.groupBy("span").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     return spans.join(first, "span").where(place > F.col("first")).select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("origin"))
 

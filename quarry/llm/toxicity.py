@@ -104,8 +104,12 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def word_margins(words: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     """The machine's margin of each word."""
-    owner, code, weight = subsequences(words)
-    return np.bincount(owner, weight * weights[code], len(words)) + bias
+    out = [np.zeros(0)]
+    for first in range(0, len(words), 20_000):
+        part = words.slice(first, 20_000)
+        owner, code, weight = subsequences(part)
+        out.append(np.bincount(owner, weight * weights[code], len(part)) + bias)
+    return np.concatenate(out)
 
 
 def text_margins(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -121,7 +125,7 @@ def text_margins(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_id: str = "doc_id", label_col: str = "toxic", max_docs: int = 8000,
+          label_id: str = "doc_id", label_col: str = "toxic", max_docs: int = 6000,
           landmarks: int = 400) -> ToxicityModel:
     """Train on the sentences of about ``max_docs`` labelled documents, taken by a hash of their ids.
 
@@ -222,7 +226,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=8 << 20):
+        for batch in slices(batches, max_bytes=6 << 20):
             margin = text_margins(batch.column(1), shared.value)
             chance = 1 / (1 + np.exp(-np.clip(shared.value.slope * margin + shared.value.shift, -30, 30)))
             yield pa.record_batch([batch.column(0), pa.array(chance)], ["doc_id", "score"])
