@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import id_and_text, slices, stored
@@ -114,9 +114,13 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> list[
 
 
 def _release(df: DataFrame) -> None:
-    """Let Spark delete the shuffle files of steps whose results are stored."""
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    The first pass drops what Python still holds, the second what only that held.
+    """
+    for _ in range(2):
+        gc.collect()
+        df.sparkSession.sparkContext._jvm.System.gc()
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -132,48 +136,57 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=2 << 20):
             gram, owner, start, count = marked_runs([(t or "").encode() for t in batch.column(1).to_pylist()], length)
-            yield pa.record_batch([pa.array(gram), batch.column(0).take(pa.array(owner)), pa.array(start, pa.int32()),
-                                   pa.array(count, pa.int32())], ["gram", "doc_id", "start", "n"])
+            yield pa.record_batch([pa.array(gram), batch.column(0).take(pa.array(owner)),
+                                   pa.array(start * 2 * LONGEST_RUN + count)], ["gram", "doc_id", "place"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=1 << 20):
             lists = batch.column(2)
             marks = lists.flatten()
-            start, n = (marks.field(i).to_numpy() for i in (0, 1))
+            start, n = np.divmod(marks.field(0).to_numpy(), 2 * LONGEST_RUN)
             texts = [t.encode() for t in batch.column(1).to_pylist()]
             owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
             strings = [texts[o][s:s + k + length - 1] for o, s, k in zip(owner.tolist(), start.tolist(), n.tolist())]
             for i in range(0, len(strings), 20_000):
                 part = slice(i, i + 20_000)
-                yield pa.record_batch([marks.field(2)[part], pa.array(strings[part], pa.binary()),
-                                       batch.column(0).take(pa.array(owner[part])), marks.field(0)[part]],
+                yield pa.record_batch([marks.field(1)[part], pa.array(strings[part], pa.binary()),
+                                       batch.column(0).take(pa.array(owner[part])), pa.array(start[part], pa.int32())],
                                       ["gram", "string", "doc_id", "start"])
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("string")
+        table = table.sort_by([("gram", "ascending"), ("digest", "ascending")])
+        gram, digest, owner = (table[c].to_numpy() for c in ("gram", "digest", "doc_id"))
         strings = table["string"].to_pylist()
-        out = []
-        for string, found in zip(strings, first_owners(strings, table["doc_id"].to_numpy(), length)):
-            edges = np.flatnonzero(np.diff(found)) + 1
-            for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(found)]):
-                out.append((string, a, b + length - 1, int(found[a])))
-        return pa.table([pa.array(c, t) for c, t in zip(
-            zip(*out), (pa.binary(), pa.int32(), pa.int32(), pa.int64()))], ["string", "a", "b", "owner"])
-
-    marked = rows.mapInArrow(mark, "gram long, doc_id long, start int, n int").repartition("gram")
-    shared = marked.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    kept = stored(marked.join(shared.select("gram"), "gram"), "marks")
+        _, group, members = np.unique(gram, return_inverse=True, return_counts=True)
+        alone = members[group] == 1  # equal in all documents: there is nothing to compare it with
+        out = [(i, 0, len(strings[i]), owner[i]) for i in np.flatnonzero(alone).tolist()]
+        others = np.flatnonzero(~alone)
+        if len(others):
+            for i, found in zip(others.tolist(), first_owners([strings[i] for i in others], owner[others], length)):
+                edges = [0, *(np.flatnonzero(found[1:] != found[:-1]) + 1).tolist(), len(found)]
+                out += [(i, a, b + length - 1, found[a]) for a, b in zip(edges, edges[1:])]
+        row, start, end, first = (np.array(c, np.int64) for c in zip(*out))
+        return pa.table([gram[row], digest[row], pa.array(start, pa.int32()), pa.array(end, pa.int32()), first],
+                        ["gram", "digest", "a", "b", "owner"])
+
+    among = Window.partitionBy("gram")
+    marked = rows.mapInArrow(mark, "gram long, doc_id long, place long").withColumn(
+        "low", F.min("doc_id").over(among)).withColumn("high", F.max("doc_id").over(among))
+    kept = stored(marked.where("low < high").drop("low", "high"), "marks")
     _release(docs)
-    wanted = kept.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "n", "gram")).alias("marks"))
+    wanted = kept.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("place", "gram")).alias("marks"))
     strings = stored(rows.where("text is not null").join(wanted, F.col("doc_id") == F.col("id")).select(
-        "doc_id", "text", "marks").mapInArrow(cut, "gram long, string binary, doc_id long, start int"), "strings")
+        "doc_id", "text", "marks").mapInArrow(cut, "gram long, string binary, doc_id long, start int").withColumn(
+        "digest", F.xxhash64("string")), "strings")
+    _release(docs)
+    same = ["gram", "digest"]
+    distinct = stored(strings.groupBy(*same, "string").agg(F.min("doc_id").alias("doc_id")), "distinct")
     _release(docs)
-    distinct = stored(strings.groupBy("gram", "string").agg(F.min("doc_id").alias("doc_id")), "distinct")
     size = distinct.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     groups = distinct.groupBy(F.pmod("gram", F.lit(1 + size // TASK_BYTES)).alias("task"))
-    found = stored(groups.applyInArrow(compare, "string binary, a int, b int, owner long"), "found")
+    found = stored(groups.applyInArrow(compare, "gram long, digest long, a int, b int, owner long"), "found")
     _release(docs)
-    return strings.join(found, "string").where("owner < doc_id").select(
+    return strings.drop("string").join(found, same).where("owner < doc_id").select(
         "doc_id", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end"))
 
 
