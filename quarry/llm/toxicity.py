@@ -141,8 +141,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = max_docs / max(1, known.count())
     draw = F.pmod(F.xxhash64("label_id", F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
     chosen = known.where(draw < share)
-    texts = checkpoint(docs.join(F.broadcast(chosen), docs[id_col] == chosen.label_id).select(
-        "toxic", docs[text_col].alias("text")))
+    texts = checkpoint(id_and_text(docs, id_col, text_col).join(
+        F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("toxic", "text"))
     sentences = texts.select("toxic", F.explode(F.split(F.lower("text"), r"(?<=[.!?])\s+|\n+")).alias("sentence"))
     words = sentences.select("toxic", F.filter(F.split("sentence", r"[ \n]+"), lambda w: w != "").alias("words"))
     placed = words.select("toxic", F.explode(F.transform("words", lambda w, i: F.struct(
