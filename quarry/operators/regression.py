@@ -135,14 +135,14 @@ def categorical_ols(df: DataFrame, terms: list[tuple[str, ...]], numeric: list[s
     Spark aggregates per cell (one row per combination of the categorical
     columns): row count and the sums of y, x and x·xᵀ.  The driver assembles
     the Gram matrix from the cells, whose number is bounded by the level
-    structure, not by the row count.  Every level gets an indicator; the
+    structure, not by the row count.  Rows with a null number are left out.  Every level gets an indicator; the
     pseudo-inverse absorbs the redundancy, so fitted values and the rank
     equal those of any full-rank coding.
     """
     keys = sorted({c for t in terms for c in t})
     x = [F.col(c).cast("double").alias(c) for c in numeric]
     data = df.select(*[F.col(k).cast("string").alias(k) for k in keys], *x,
-                     F.col(label).cast("double").alias("__y"))
+                     F.col(label).cast("double").alias("__y")).dropna(subset=[*numeric, "__y"])
     aggs = [F.count(F.lit(1)).alias("__n"), F.sum("__y").alias("__sy")]
     for i, a in enumerate(numeric):
         aggs.append(F.sum(a).alias(f"__s{i}"))
@@ -192,7 +192,8 @@ def categorical_ols(df: DataFrame, terms: list[tuple[str, ...]], numeric: list[s
 
 
 def fit_statistics(fitted: DataFrame, label: str, p: int) -> dict:
-    """n, r2, adj_r2, mse and rmse from a frame with ``label`` and ``fitted``."""
+    """n, r2, adj_r2, mse and rmse over the rows that have ``label`` and ``fitted``."""
+    fitted = fitted.dropna(subset=[label, "fitted"])
     row = fitted.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.pow(F.col(label) - F.col("fitted"), 2)).alias("sse"),

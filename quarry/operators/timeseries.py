@@ -3,20 +3,16 @@
 Windows are partitioned by the series key (a price series is bounded by its
 trading days), so each series is one window partition and series run in
 parallel.  The weighted filters are sums of ``lag`` terms inside generated
-code; only the recursive RSI uses a grouped Pandas function.
+code; the recursive RSI is a fold over each series' changes.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import ship_package
-
 
 def positions(df: DataFrame, key: str, ts: str, name: str = "t") -> DataFrame:
     """Zero-based row position within each series."""
@@ -58,41 +54,38 @@ def apply_filter(df: DataFrame, x: str, key: str, ts: str, n: int, out: str, t:
     return df.withColumn(out, value.cast("double")).drop("__f")
 
 
-def rsi_series(x: np.ndarray, n: int = 14) -> np.ndarray:
-    """RSI with the seed over the first n + 1 differences, then Wilder-style updates
-    that re-apply the change into each row (the seed window overlaps the first updates)."""
-    out = np.full(len(x), np.nan)
-    if len(x) < n + 2:
-        return out
-    d = np.diff(x)
-    seed = d[: n + 1]
-    up = seed[seed > 0].sum() / n
-    down = -seed[seed < 0].sum() / n
-
-    def index(u, v):
-        if u == 0 and v == 0:
-            return np.nan
-        if v == 0:
-            return 100.0
-        return 100.0 * u / (u + v)
-
-    out[:n] = index(up, down)
-    for t in range(n, len(x)):
-        m = d[t - 1]
-        up = (up * (n - 1) + max(m, 0.0)) / n
-        down = (down * (n - 1) + max(-m, 0.0)) / n
-        out[t] = index(up, down)
-    return out
-
-
 def rsi(df: DataFrame, key: str, ts: str, x: str, n: int = 14, out: str = "rsi") -> DataFrame:
-    """Per-series RSI by a grouped Pandas function (the recursion is sequential per series)."""
-    schema = f"{key} string, {ts} date, {out} double"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        return pd.DataFrame({key: pdf[key].to_numpy(), ts: pdf[ts].to_numpy(),
-                             out: rsi_series(pdf[x].to_numpy(dtype=float), n)})
-
-    ship_package(df.sparkSession)
-    return df.select(key, ts, x).groupBy(key).applyInPandas(run, schema)
+    """Relative strength index of each series, one row per row of ``df``.
+
+    Mean gain and loss start from the first ``n + 1`` changes, which also hold
+    for the first ``n`` rows.  From there on every change enters both means with
+    weight ``1 / n``, in one fold over the series' ordered changes.  The index
+    is null while nothing moves and for series of fewer than ``n + 2`` rows.
+    """
+    series = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
+        F.col(ts).alias("at"), F.col(x).cast("double").alias("value")))).alias("rows"))
+    values = F.col("rows.value")
+    changes = F.zip_with(F.slice(values, 2, F.size("rows")), F.slice(values, 1, F.size("rows") - 1), lambda b, a: b - a)
+    start = F.slice("changes", 1, n + 1)
+
+    def means(up: Column, down: Column) -> Column:
+        return F.struct(up.alias("up"), down.alias("down"))
+
+    def total(part) -> Column:
+        return F.aggregate(F.transform(start, part), F.lit(0.0), lambda s, v: s + v) / n
+
+    def follow(path: Column, change: Column) -> Column:
+        last = F.element_at(path, -1)
+        return F.array_append(path, means((last["up"] * (n - 1) + F.greatest(change, F.lit(0.0))) / n,
+                                          (last["down"] * (n - 1) + F.greatest(-change, F.lit(0.0))) / n))
+
+    first = means(total(lambda v: F.greatest(v, F.lit(0.0))), total(lambda v: F.greatest(-v, F.lit(0.0))))
+    path = F.aggregate(F.slice("changes", n, F.greatest(F.size("changes") - n + 1, F.lit(0))), F.array(first), follow)
+    # The same means serve all rows before the fold begins.
+    at = F.transform("rows", lambda r, i: F.struct(r["at"].alias("at"), F.get("path", F.greatest(i - n + 1, F.lit(0))).alias("m")))
+    moved = F.col("m.up") + F.col("m.down")
+    index = F.when((F.col("size") >= n + 2) & (moved > 0), 100 * F.col("m.up") / moved)
+    return (series.withColumn("changes", F.when(F.size("rows") > 1, changes).otherwise(F.array().cast("array<double>")))
+            .withColumn("path", path).select(key, F.size("rows").alias("size"), F.explode(at).alias("r"))
+            .select(key, F.col("r.at").alias(ts), F.col("r.m").alias("m"), "size")
+            .select(key, ts, index.alias(out)))

@@ -287,6 +287,25 @@ def churn_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains_table(test, "exited", "probability", "customer_id")
 
 
+def churn_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 on held-out customers when everyone at least as likely to
+    leave as the last customer of each decile is targeted."""
+    _, scored = fit_churn_model(spark, data_dir)
+    test = scored.select("customer_id", "exited", "probability").cache()
+    ranked = global_row_number(test, [F.col("probability").desc(), "customer_id"], "__r", total_name="__n")
+    decile = F.ceil(10 * F.col("__r") / F.col("__n"))
+    limits = ranked.groupBy(decile.cast("int").alias("decile")).agg(F.min("probability").alias("threshold"))
+    leavers = F.sum("exited").alias("leavers")
+    # Ten thresholds at most meet each customer.
+    hits = test.join(F.broadcast(limits), F.col("probability") >= F.col("threshold")).groupBy("decile", "threshold").agg(
+        F.count(F.lit(1)).alias("targeted"), leavers)
+    total = test.agg(leavers).first()["leavers"]
+    precision = F.col("leavers") / F.col("targeted")
+    recall = F.col("leavers") / F.lit(total) if total else F.lit(None).cast("double")
+    f1 = F.when(F.col("leavers") == 0, 0.0).otherwise(2 * precision * recall / (precision + recall))
+    return hits.select("decile", "threshold", "targeted", precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
+
+
 def churn_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points at every distinct held-out probability, and the area under the curve."""
     _, scored = fit_churn_model(spark, data_dir)

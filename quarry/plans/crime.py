@@ -276,7 +276,10 @@ def district_prior_log_loss(spark: SparkSession, data_dir: str, eps: float = 1e-
     """Test log loss of p(category | district) from training shares (a district with no
     training rows uses the overall shares); the yardstick for incident classifiers."""
     lab = labelled(spark, data_dir)
-    rows = lab.join(split_pairs(lab), ["incident_id", "category"]).select("pd_district", "category", "split").cache()
+    keyed = lab.select("pd_district", "category", md5_key("42:", F.col("incident_id"), ":", F.col("category")).alias("__h"))
+    ranked = group_row_number(keyed, ["category"], ["__h", F.col("pd_district").asc_nulls_first()], "__r", size_name="__n")
+    rows = ranked.select("pd_district", "category", F.when(
+        F.col("__r") <= F.floor(F.col("__n") * 0.2 + 0.5), "test").otherwise("train").alias("split")).cache()
     train = rows.filter(F.col("split") == "train")
     cell = train.groupBy("pd_district", "category").agg(F.count(F.lit(1)).alias("__c"))
     dist = train.groupBy("pd_district").agg(F.count(F.lit(1)).alias("__d"))
@@ -292,8 +295,14 @@ def district_prior_log_loss(spark: SparkSession, data_dir: str, eps: float = 1e-
                  F.avg(-F.log(clipped)).alias("log_loss"))
 
 
-DISTRICT_PRIOR_LOG_LOSS_SQL = "WITH " + CLEAN_SQL + ",\n" + SPLIT_SQL + """,
-rows AS (SELECT l.pd_district, l.category, s.split FROM lab l JOIN split s USING (incident_id, category)),
+DISTRICT_PRIOR_LOG_LOSS_SQL = "WITH " + CLEAN_SQL + """,
+rows AS (
+  SELECT pd_district, category,
+         CASE WHEN row_number() OVER (PARTITION BY category ORDER BY md5('42:' || incident_id || ':' || category),
+                                      pd_district NULLS FIRST)
+                   <= floor(count(*) OVER (PARTITION BY category) * 0.2 + 0.5) THEN 'test' ELSE 'train' END AS split
+  FROM lab
+),
 tr AS (SELECT * FROM rows WHERE split = 'train'),
 cell AS (SELECT pd_district, category, count(*) AS c FROM tr GROUP BY 1, 2),
 dist AS (SELECT pd_district, count(*) AS d FROM tr GROUP BY 1),

@@ -230,15 +230,26 @@ QUERIES = ["review_tokens", "review_vocabulary", "review_padded_sequences", "rev
 
 # ---------------------------------------------------------------- convolutional features
 
-def conv_weights(vocab_size: int, dim: int = 16, filters: int = 8, widths=(3, 4, 5), seed: int = 7):
-    """Seeded embedding table (row 0 is the all-zero padding/unknown vector) and
-    filter banks, standing in for weights supplied by a trained network."""
+class IdVectors:
+    """A fixed vector for every token id, computed from the id; id 0 (padding) is all zero.
+
+    Stands in for a trained embedding table, without a limit on the vocabulary.
+    """
+
+    def __init__(self, rng, dim: int):
+        self.shape = (None, dim)
+        self.turn, self.shift = rng.uniform(1, 1000, dim), rng.uniform(0, 6, dim)
+
+    def __getitem__(self, ids):
+        import numpy as np
+        return 0.7 * np.sin(np.asarray(ids)[..., None] * self.turn + self.shift) * (np.asarray(ids) > 0)[..., None]
+
+
+def conv_weights(dim: int = 16, filters: int = 8, widths=(3, 4, 5), seed: int = 7):
+    """Seeded token vectors and filter banks, standing in for weights supplied by a trained network."""
     import numpy as np
     rng = np.random.default_rng(seed)
-    emb = rng.normal(0, 0.5, (vocab_size + 1, dim))
-    emb[0] = 0.0
-    banks = {w: rng.normal(0, 1.0 / np.sqrt(w * dim), (w, dim, filters)) for w in widths}
-    return emb, banks
+    return IdVectors(rng, dim), {w: rng.normal(0, 1.0 / np.sqrt(w * dim), (w, dim, filters)) for w in widths}
 
 
 def sequence_features(seqs: DataFrame, emb, banks) -> DataFrame:
@@ -274,20 +285,18 @@ def sequence_features(seqs: DataFrame, emb, banks) -> DataFrame:
     return seqs.select("review_id", "ids").mapInPandas(run, "review_id long, features array<double>")
 
 
-def review_sequence_features(spark: SparkSession, data_dir: str, max_vocab: int = 20000) -> DataFrame:
+def review_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convolutional features (widths 3, 4, 5; ReLU; max over positions) of each review's
-    token ids, with ids beyond the ``max_vocab`` most frequent mapped to the zero
-    vector, so the broadcast weights have a fixed size bound."""
+    token ids, over the whole vocabulary."""
     tok = tokenised(spark, data_dir).cache()
     vocab = vocabulary(tok).filter(F.col("token") != PAD)
     ranked = global_row_number(vocab.select("token", "count"), [F.col("count").desc(), "token"], "__id")
-    ranked = ranked.filter(F.col("__id") <= max_vocab)
     pos = tok.select("review_id", F.posexplode("tokens").alias("pos", "token"))
     ids = pos.join(ranked.select("token", "__id"), "token", "left").groupBy("review_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", F.coalesce("__id", F.lit(0)).alias("id")))).alias("__s"))
     seqs = tok.select("review_id").join(ids, "review_id", "left").select(
         "review_id", F.coalesce(F.transform("__s", lambda s: s["id"]), F.array().cast("array<long>")).alias("ids"))
-    emb, banks = conv_weights(max_vocab)
+    emb, banks = conv_weights()
     return sequence_features(seqs, emb, banks)
 
 
@@ -296,28 +305,10 @@ QUERIES += ["review_sequence_features"]
 
 # ---------------------------------------------------------------- adjective vocabulary
 
-# Common short adjectives that suffix rules miss.
-COMMON_ADJECTIVES = [
-    "good", "bad", "great", "best", "better", "worse", "worst", "new", "old", "big", "small", "long", "short",
-    "high", "low", "real", "true", "false", "nice", "fine", "poor", "rich", "dull", "fun", "funny", "boring",
-    "happy", "sad", "hard", "easy", "cheap", "dark", "bright", "strong", "weak", "slow", "fast", "quick",
-    "smart", "dumb", "cool", "warm", "cold", "hot", "fresh", "stale", "sweet", "bitter", "clean", "dirty",
-    "full", "empty", "free", "safe", "sure", "clear", "simple", "whole", "main", "major", "minor", "only",
-    "same", "other", "last", "next", "early", "late", "young", "odd", "rare", "wrong", "right", "awful",
-    "superb", "lovely", "ugly", "silly", "weird", "flat", "bland", "solid", "tight", "loose", "deep",
-]
-# Word endings that mark most English adjectives.
-ADJECTIVE_SUFFIXES = ["able", "ible", "ful", "ous", "ive", "less", "ish", "ic", "ical", "al", "ent", "ant",
-                      "est", "y"]
-
-
-def word_classes(tokens: DataFrame) -> DataFrame:
-    """A (word, word_class) table derived from the tokens themselves: words of four or
-    more letters with an adjective ending, plus the common short adjectives."""
-    words = tokens.select(F.explode("tokens").alias("word")).distinct().filter(F.col("word").rlike("^[a-z]+$"))
-    pattern = "^[a-z]{2,}(" + "|".join(ADJECTIVE_SUFFIXES) + ")$"
-    is_adj = (F.length("word") >= 4) & F.col("word").rlike(pattern) | F.col("word").isin(COMMON_ADJECTIVES)
-    return words.select("word", F.when(is_adj, "adjective").otherwise("other").alias("word_class"))
+def adjectives(lexicon: DataFrame) -> DataFrame:
+    """(word, word_class) of the words that the lexicon lists as adjectives in any degree."""
+    return lexicon.filter(F.col("tag").isin("JJ", "JJR", "JJS")).select(
+        F.lower("word").alias("word"), F.lit("adjective").alias("word_class")).distinct()
 
 
 def filtered_vocabulary(tokens: DataFrame, lexicon: DataFrame, word_class: str = "adjective",
@@ -335,7 +326,7 @@ def filtered_vocabulary(tokens: DataFrame, lexicon: DataFrame, word_class: str =
 def review_adjective_vocabulary(spark: SparkSession, data_dir: str, size: int = 5000) -> DataFrame:
     """The 5000 most frequent lower-cased adjectives of the labelled reviews."""
     tok = tokenised(spark, data_dir).filter(F.col("label").isNotNull()).cache()
-    return filtered_vocabulary(tok, word_classes(tok), "adjective", size)
+    return filtered_vocabulary(tok, adjectives(read_table(spark, data_dir, "word_classes")), "adjective", size)
 
 
 QUERIES += ["review_adjective_vocabulary"]

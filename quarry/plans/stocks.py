@@ -116,23 +116,47 @@ def price_rsi(spark: SparkSession, data_dir: str, n: int = 14) -> DataFrame:
     return rsi(b, KEY, TS, "close", n)
 
 
-def price_indicator_panel(spark: SparkSession, data_dir: str, open_col: str = "open",
-                          close_col: str = "close") -> DataFrame:
-    """Candle direction, MA 20/100, MACD, RSI and its zone per bar, without the first 99
-    bars of each symbol; written with one folder per symbol."""
+def indicators(spark: SparkSession, data_dir: str, close_col: str = "close") -> DataFrame:
+    """All bars with both moving averages, MACD, RSI and its zone."""
     b = _macd(spark, data_dir).withColumn("ma_20", moving_average(close_col, KEY, TS, 20)) \
         .withColumn("ma_100", moving_average(close_col, KEY, TS, 100))
-    r = price_rsi(spark, data_dir)
-    panel = b.join(r, [KEY, TS], "left").filter(F.col("t") >= 99)
     zone = F.when(F.col("rsi").isNull(), F.lit(None)).when(F.col("rsi") >= 70, "overbought") \
         .when(F.col("rsi") <= 30, "oversold").otherwise("neutral")
+    return b.join(price_rsi(spark, data_dir), [KEY, TS], "left").withColumn("zone", zone)
+
+
+def price_signal_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trading signal: crossings of MACD over its signal line and of the short over
+    the long moving average, and entries into the overbought and oversold zones.
+
+    A bar is compared with the symbol's bar before it; a null on either gives no event.
+    """
+    before = Window.partitionBy(KEY).orderBy(TS)
+    b = indicators(spark, data_dir).select(
+        KEY, TS, "close", "zone", F.round(F.col("macd") - F.col("signal"), 6).alias("macd_gap"),
+        F.round(F.col("ma_20") - F.col("ma_100"), 6).alias("ma_gap"))
+    b = b.select("*", *[F.lag(c).over(before).alias(f"last_{c}") for c in ("zone", "macd_gap", "ma_gap")])
+    events = []
+    for line in ("macd", "ma"):
+        now, last = F.col(f"{line}_gap") > 0, F.col(f"last_{line}_gap") > 0
+        events += [F.when(now & ~last, f"{line}_up"), F.when(~now & last, f"{line}_down")]
+    entered = F.col("zone").isin("overbought", "oversold") & (F.col("zone") != F.col("last_zone"))
+    events.append(F.when(entered, F.col("zone")))
+    return b.select(KEY, TS, F.explode(F.array_compact(F.array(*events))).alias("event"), "close")
+
+
+def price_indicator_panel(spark: SparkSession, data_dir: str, open_col: str = "open",
+                          close_col: str = "close") -> DataFrame:
+    """Candle direction, MA 20/100, MACD, RSI and its zone per bar, without the first 99
+    bars of each symbol; written with one folder per symbol."""
+    panel = indicators(spark, data_dir, close_col).filter(F.col("t") >= 99)
     out = panel.select(
         KEY, TS, F.col(open_col).alias("open"), "high", "low", F.col(close_col).alias("close"), "volume",
         F.when(F.col(close_col) >= F.col(open_col), "up").otherwise("down").alias("direction"),
-        "ma_20", "ma_100", "macd", "signal", "hist", "rsi", zone.alias("zone"))
+        "ma_20", "ma_100", "macd", "signal", "hist", "rsi", "zone")
     path = write_table(out, output_path(spark, "price_indicator_panel", "panel", data_dir), partition_by=[KEY])
     return spark.read.parquet(path).select(*out.columns)
 
 
 QUERIES = ["prices_ingest", "price_moving_averages", "price_exp_moving_average", "price_macd", "price_rsi",
-           "price_indicator_panel"]
+           "price_indicator_panel", "price_signal_events"]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,22 +56,27 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def output_path(spark: SparkSession, job: str, name: str, data_dir: str | None = None) -> str:
-    """A folder under the shared folder for one job's written tables, per run and per
-    input folder (so one session can run a job on several inputs)."""
-    base = shared_dir(spark)
-    run = spark.conf.get("quarry.run.id", None)
-    if run is None:
-        run = uuid.uuid4().hex[:12]
-        spark.conf.set("quarry.run.id", run)
-    tag = input_tag(data_dir) if data_dir else "any"
-    return f"{base}/quarry-out/{run}/{job}/{tag}/{name}"
+def output_path(spark: SparkSession, job: str, name: str, data_dir: str | None = None,
+                growing: bool = False) -> str:
+    """A folder under the shared folder for one job's written tables, per input.
 
-
-def input_tag(data_dir: str) -> str:
-    """Short stable tag of an input folder, for outputs that later jobs reuse."""
-    import hashlib
-    return hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    The path is the same in every session, so a job that stopped goes on from its
+    own tables.  Changed input gives a new path, so nothing old is used again;
+    for streams, whose input keeps growing, only the input's place counts.
+    """
+    tag = input_tag(spark, data_dir, growing) if data_dir else "any"
+    return f"{shared_dir(spark)}/quarry-out/{job}/{tag}/{name}"
+
+
+def input_tag(spark: SparkSession, data_dir: str, growing: bool = False) -> str:
+    """Short tag of an input folder and, unless it is ``growing``, of its files' number, size and age."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = [files.makeQualified(folder).toString()]
+    if not growing:
+        held = files.getContentSummary(folder)
+        state += [held.getFileCount(), held.getLength(), files.getFileStatus(folder).getModificationTime()]
+    return hashlib.md5(repr(state).encode()).hexdigest()[:10]
 
 
 def checkpoint(df, eager: bool = True):

@@ -45,16 +45,16 @@ def parse(feed: DataFrame) -> DataFrame:
     keys = F.json_object_keys("payload")
     kind = F.when(F.col("__j").isNull() | F.col("__j._corrupt_record").isNotNull() | keys.isNull(), "bad") \
         .when(~F.array_contains(keys, "text"), "notice").otherwise("message")
-    created = F.to_timestamp(F.substring(F.col("__j.created_at"), 5, 100), "MMM dd HH:mm:ss Z yyyy")
+    created = F.try_to_timestamp(F.substring(F.col("__j.created_at"), 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy"))
     return parsed.select(
         "msg_id", "ts", "payload", kind.alias("kind"), created.alias("created_at"),
         F.col("__j.text").alias("text"), F.col("__j.lang").alias("lang"), F.col("__j.user.handle").alias("handle"))
 
 
 def _run(stream: DataFrame, spark: SparkSession, job: str, name: str, data_dir: str) -> str:
-    path = output_path(spark, job, name, data_dir)
+    path = output_path(spark, job, name, data_dir, growing=True)
     query = stream.writeStream.format("parquet").outputMode("append") \
-        .option("checkpointLocation", output_path(spark, job, f"_checkpoints/{name}", data_dir)) \
+        .option("checkpointLocation", output_path(spark, job, f"_checkpoints/{name}", data_dir, growing=True)) \
         .trigger(availableNow=True).start(path)
     query.awaitTermination()
     return path

@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "ratings", "titles", "incidents", "turnstiles", "prices", "bank_customers",
     "compensation", "team_seasons", "player_seasons", "players", "reviews", "messages",
+    "word_classes",
 ]
 
 

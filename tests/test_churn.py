@@ -86,3 +86,9 @@ def test_roc_and_gains_laws(spark, sf):
     n = gains.customers.sum()
     assert gains.cum_rows.iloc[-1] == pytest.approx(1)
     assert all(c in (math.floor(n / 10), math.ceil(n / 10)) for c in gains.customers)
+
+
+def test_threshold_report(spark, sf):
+    got = C.churn_threshold_report(spark, sf).orderBy("decile").toPandas()
+    assert got.targeted.is_monotonic_increasing and got.recall.is_monotonic_increasing
+    assert got.threshold.is_monotonic_decreasing and got.recall.iloc[-1] == 1

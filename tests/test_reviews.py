@@ -70,7 +70,7 @@ def test_sequence_features_brute_force(spark, sf):
     vocab = duck(sf, "WITH " + V.VOCAB_SQL + " SELECT * FROM vocab WHERE token <> '<PAD/>'")
     vocab = vocab.sort_values(["count", "token"], ascending=[False, True], key=None).reset_index(drop=True)
     order = {t: i + 1 for i, t in enumerate(vocab.sort_values("id").token)}
-    emb, banks = V.conv_weights(20000)
+    emb, banks = V.conv_weights()
     assert len(got) == len(tok)
     for rid in list(tok.index[:20]):
         ids = [order.get(t, 0) if order.get(t, 0) <= 20000 else 0 for t in tok.loc[rid, "tokens"]]
@@ -98,3 +98,5 @@ def test_adjective_vocabulary(spark, sf):
     got = V.review_adjective_vocabulary(spark, sf).toPandas()
     assert len(got) <= 5000 and got.token.is_unique
     assert (got.sort_values("rank")["count"].diff().fillna(0) <= 0).all()
+    lexicon = duck(sf, "SELECT DISTINCT lower(word) AS w FROM word_classes WHERE tag LIKE 'JJ%'").w
+    assert len(got) and set(got.token) <= set(lexicon)

@@ -123,3 +123,16 @@ def test_residual_histogram_counts(spark, sf):
     r = _readings(sf)
     assert got.readings.sum() == int(r.tempi.notna().sum())
     assert got.skewness.nunique() == 1
+
+
+def test_regression_leaves_out_rows_without_weather(spark, odd):
+    """Null regressors once gave a negative rank; the fit must equal one on complete rows."""
+    got = T.ridership_formula_regression(spark, odd).toPandas().set_index("model").loc["linear"]
+    t = duck(odd, "SELECT DISTINCT * FROM turnstiles WHERE tempi IS NOT NULL").dropna(
+        subset=["precipi", "pressurei", "entries_hourly"])
+    x = pd.get_dummies(t[["hour", "unit", "day_week", "fog", "conds"]].astype(str)).astype(float)
+    x = np.column_stack([np.ones(len(t)), x, *((t[c] - t[c].mean()) for c in ("precipi", "tempi", "pressurei"))])
+    y = t.entries_hourly.to_numpy(float)
+    beta, _, rank, _ = np.linalg.lstsq(x, y, rcond=1e-10)
+    r2 = 1 - ((y - x @ beta) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    assert (got["n"], got["p"]) == (len(t), rank - 1) and np.isclose(got["r2"], r2, atol=1e-6)

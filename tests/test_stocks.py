@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from quarry.operators.timeseries import filter_weights, rsi_series
+from quarry.operators.timeseries import filter_weights, rsi
 from quarry.plans import stocks as S
 from tests.oracle import assert_same, duck
 
@@ -34,18 +34,36 @@ def test_filter_example():
     assert np.allclose(_filter(x, 3), [11.800715] * 4 + [13.065452, 13.294235, 14.879128], atol=1e-6)
 
 
-def test_rsi_example():
-    x = np.array([10, 11, 13, 12, 15, 14, 16], float)
-    assert np.allclose(rsi_series(x, 3), [85.714286] * 3 + [70.588235, 83.606557, 68.456376, 79.565217], atol=1e-6)
+def test_rsi_example(spark):
+    rows = [("a", d, v) for d, v in enumerate([10, 11, 13, 12, 15, 14, 16])] + [("b", 0, 1), ("c", 0, 1), ("c", 1, 2)]
+    rows += [("d", d, 5) for d in range(9)]
+    df = spark.createDataFrame(rows, "symbol string, date int, close int")
+    got = rsi(df, "symbol", "date", "close", 3).orderBy("symbol", "date").toPandas()
+    assert np.allclose(got.rsi[:7], [85.714286] * 3 + [70.588235, 83.606557, 68.456376, 79.565217], atol=1e-6)
+    assert len(got) == len(rows) and got.rsi[7:].isna().all()
 
 
-def test_rsi_matches_series(spark, sf):
+def test_rsi_equals_weighted_sums(spark, sf):
+    """Independent form: a mean is the seed and all later changes, each with its remaining weight."""
     got = S.price_rsi(spark, sf).toPandas()
-    bars = duck(sf, "SELECT DISTINCT * FROM prices ORDER BY symbol, date")
+    bars = duck(sf, "SELECT DISTINCT symbol, date, close FROM prices ORDER BY symbol, date")
     for sym, g in bars.groupby("symbol"):
-        expect = rsi_series(g.close.to_numpy(float))
+        d = np.diff(g.close.to_numpy(float))
+        gain, loss = np.clip(d, 0, None), np.clip(-d, 0, None)
         mine = got[got.symbol == sym].sort_values("date").rsi.to_numpy()
-        assert np.allclose(mine, expect, equal_nan=True)
+        for t in (0, 13, 14, 40, len(g) - 1):
+            steps = max(0, t - 13)
+            keep = (13 / 14) ** np.arange(steps)[::-1]
+            up, down = (s[:15].sum() / 14 * (13 / 14) ** steps + (keep * s[13:13 + steps]).sum() / 14 for s in (gain, loss))
+            assert np.isclose(mine[t], 100 * up / (up + down))
+
+
+def test_signal_events_alternate(spark, sf):
+    got = S.price_signal_events(spark, sf).toPandas().sort_values(["symbol", "date"])
+    for line in ("macd", "ma"):
+        for _, g in got[got.event.isin([f"{line}_up", f"{line}_down"])].groupby("symbol"):
+            assert len(g) > 1 and (g.event.to_numpy()[1:] != g.event.to_numpy()[:-1]).all()
+    assert {"overbought", "oversold"} <= set(got.event)
 
 
 def test_panel(spark, sf):
