@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,9 +33,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor is lost, and read only the columns they need.  The table stays in
     the shared folder, as checkpoints do, for as long as results may read it.
     """
-    path = f"{shared_dir(df.sparkSession)}/corpus-{name}-{uuid.uuid4().hex}"
+    return stored_for_now(df, name)[0]
+
+
+def stored_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like :func:`stored`, with a function that deletes the new table again.
+
+    Call it as soon as a later table holds all that is still needed.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/corpus-{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def delete() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), delete
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",

@@ -4,7 +4,8 @@ Only strings that share their smallest 16-byte gram can be equal, so that gram
 decides which task compares them.  A task sorts the suffixes of small shards
 on their own.  The shards' transforms are then merged by refining their
 interleave: each round puts the suffixes in order by one more byte, only by
-reading the transforms.  A round also splits the intervals of suffixes with a
+reading the transforms (or by several, where few enough different strings of
+that many bytes occur to number them).  A round also splits the intervals of suffixes with a
 common prefix; those left after as many rounds as a match is long are the
 repeated strings.
 """
@@ -20,15 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.corpus import id_and_text, slices, stored
+from quarry.llm.corpus import id_and_text, slices, stored, stored_for_now
 from quarry.session import ship_package
 
 GRAM = 16
 #: Ends every string; this byte does not occur in UTF-8.
 END = 255
 LONGEST_RUN = 64
-SHARD_BYTES = 256 << 10
-TASK_BYTES = 4 << 20
+#: Small enough for a core's cache, where merging is several times as fast.
+SHARD_BYTES = 32 << 10
+TASK_BYTES = 256 << 10
 
 
 def smallest_grams(data: bytes, length: int) -> np.ndarray:
@@ -64,27 +66,60 @@ def marked_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return grams[at].view(np.int64), owner[at], start[at], counts[inside[np.flatnonzero(new)]]
 
 
-def shard_transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes of ``text`` by ``depth`` bytes, and the byte before each of them."""
+def symbols(texts: list[np.ndarray], depth: int) -> list[tuple[int, np.ndarray]]:
+    """Ordered numbers for the 1, 2, 4, ... bytes from each place on, widest first.
+
+    Every text is read as a ring.  The widths end where the texts hold too many
+    different strings to number them in 16 bits.
+    """
+    ends = np.cumsum([len(t) for t in texts])[:-1]
+    width, numbers, levels = 1, np.concatenate(texts), []
+    while width <= depth:
+        levels.append((width, numbers))
+        after = np.concatenate([np.roll(n, -width) for n in np.split(numbers, ends)])
+        order = np.lexsort((after, numbers))
+        first, second = numbers[order], after[order]
+        rank = np.zeros(len(order), np.int32)
+        np.cumsum((first[1:] != first[:-1]) | (second[1:] != second[:-1]), out=rank[1:])
+        if rank[-1] >= 1 << 16:
+            break
+        numbers = np.empty(len(order), np.uint16)
+        numbers[order] = rank
+        width *= 2
+    return levels[::-1]
+
+
+def shard_order(text: np.ndarray, depth: int) -> np.ndarray:
+    """Order of the suffixes of ``text`` by ``depth`` bytes; the text is read as a ring."""
     around = np.concatenate([text, np.resize(text, depth)])
     rows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(around, depth)[:len(text)])
-    order = np.argsort(rows.view(f"S{depth}").ravel(), kind="stable")
-    return order, text[order - 1]
-
-
-def merge_transforms(transforms: list[np.ndarray], depth: int) -> np.ndarray:
-    """Number of the interval of equal ``depth``-byte prefixes of each row of each shard, in shard order."""
-    before = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    interval = np.zeros(len(before), np.int32)
-    byte = np.empty_like(before)
-    for _ in range(depth):
-        # Rows of a shard keep their order, so the interleave alone says which comes next.
-        byte[np.argsort(shard, kind="stable")] = before
-        moved = np.argsort(byte, kind="stable")
-        shard, old, lead = shard[moved], interval[moved], byte[moved]
-        interval = np.zeros(len(before), np.int32)
-        np.cumsum((old[1:] != old[:-1]) | (lead[1:] != lead[:-1]), out=interval[1:])
+    return np.argsort(rows.view(f"S{depth}").ravel(), kind="stable")
+
+
+def merge_transforms(texts: list[np.ndarray], orders: list[np.ndarray], depth: int) -> np.ndarray:
+    """Number of the interval of equal ``depth``-byte prefixes of each row of each shard, in shard order.
+
+    A round reads the bytes before each row from the shards' transforms, as many
+    at once as have a number in :func:`symbols`.
+    """
+    sizes = [len(t) for t in texts]
+    shard = np.repeat(np.arange(len(texts), dtype=np.uint8 if len(texts) <= 256 else np.uint16), sizes)
+    firsts = np.cumsum([0, *sizes])
+    interval = np.zeros(len(shard), np.int32)
+    left = depth
+    for width, numbers in symbols(texts, depth):
+        if width > left:
+            continue
+        before = np.concatenate([numbers[f:f + n][(o - width) % n] for f, n, o in zip(firsts, sizes, orders)])
+        while width <= left:
+            # Rows of a shard keep their order, so the interleave alone says which comes next.
+            lead = np.empty_like(before)
+            lead[np.argsort(shard, kind="stable")] = before
+            moved = np.argsort(lead, kind="stable")
+            shard, old, lead = shard[moved], interval[moved], lead[moved]
+            interval = np.zeros(len(shard), np.int32)
+            np.cumsum((old[1:] != old[:-1]) | (lead[1:] != lead[:-1]), out=interval[1:])
+            left -= width
     return interval[np.argsort(shard, kind="stable")]
 
 
@@ -98,8 +133,8 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> list[
         shards[-1].append(s + bytes([END]))
         held += len(s) + 1
     texts = [np.frombuffer(b"".join(s), np.uint8) for s in shards]
-    orders, transforms = zip(*(shard_transform(t, length) for t in texts))
-    intervals = merge_transforms(list(transforms), length)
+    orders = [shard_order(t, length) for t in texts]
+    intervals = merge_transforms(texts, orders, length)
     where = np.concatenate([o + f for o, f in zip(orders, np.cumsum([0, *map(len, texts)]))])
     placed = np.empty_like(intervals)
     placed[where] = intervals
@@ -134,7 +169,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id is not null")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches, max_bytes=256 << 10):
             gram, owner, start, count = marked_runs([(t or "").encode() for t in batch.column(1).to_pylist()], length)
             yield pa.record_batch([pa.array(gram), batch.column(0).take(pa.array(owner)),
                                    pa.array(start * 2 * LONGEST_RUN + count)], ["gram", "doc_id", "place"])
@@ -156,35 +191,40 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("gram", "ascending"), ("digest", "ascending")])
         gram, digest, owner = (table[c].to_numpy() for c in ("gram", "digest", "doc_id"))
-        strings = table["string"].to_pylist()
         _, group, members = np.unique(gram, return_inverse=True, return_counts=True)
         alone = members[group] == 1  # equal in all documents: there is nothing to compare it with
-        out = [(i, 0, len(strings[i]), owner[i]) for i in np.flatnonzero(alone).tolist()]
-        others = np.flatnonzero(~alone)
+        single, others = np.flatnonzero(alone), np.flatnonzero(~alone)
+        sizes = pc.binary_length(table["string"]).to_numpy()
+        out = []
         if len(others):
-            for i, found in zip(others.tolist(), first_owners([strings[i] for i in others], owner[others], length)):
+            strings = table["string"].take(pa.array(others)).to_pylist()
+            for i, found in zip(others.tolist(), first_owners(strings, owner[others], length)):
                 edges = [0, *(np.flatnonzero(found[1:] != found[:-1]) + 1).tolist(), len(found)]
                 out += [(i, a, b + length - 1, found[a]) for a, b in zip(edges, edges[1:])]
-        row, start, end, first = (np.array(c, np.int64) for c in zip(*out))
+        found = np.array(out, np.int64).reshape(-1, 4)
+        whole = np.stack([single, np.zeros_like(single), sizes[single], owner[single]], axis=1)
+        row, start, end, first = np.concatenate([whole, found]).T
         return pa.table([gram[row], digest[row], pa.array(start, pa.int32()), pa.array(end, pa.int32()), first],
                         ["gram", "digest", "a", "b", "owner"])
 
     among = Window.partitionBy("gram")
     marked = rows.mapInArrow(mark, "gram long, doc_id long, place long").withColumn(
         "low", F.min("doc_id").over(among)).withColumn("high", F.max("doc_id").over(among))
-    kept = stored(marked.where("low < high").drop("low", "high"), "marks")
+    kept, delete_marks = stored_for_now(marked.where("low < high").drop("low", "high"), "marks")
     _release(docs)
     wanted = kept.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("place", "gram")).alias("marks"))
     strings = stored(rows.where("text is not null").join(wanted, F.col("doc_id") == F.col("id")).select(
         "doc_id", "text", "marks").mapInArrow(cut, "gram long, string binary, doc_id long, start int").withColumn(
         "digest", F.xxhash64("string")), "strings")
+    delete_marks()
     _release(docs)
     same = ["gram", "digest"]
-    distinct = stored(strings.groupBy(*same, "string").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    distinct, delete_distinct = stored_for_now(strings.groupBy(*same, "string").agg(F.min("doc_id").alias("doc_id")), "distinct")
     _release(docs)
     size = distinct.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     groups = distinct.groupBy(F.pmod("gram", F.lit(1 + size // TASK_BYTES)).alias("task"))
     found = stored(groups.applyInArrow(compare, "gram long, digest long, a int, b int, owner long"), "found")
+    delete_distinct()
     _release(docs)
     return strings.drop("string").join(found, same).where("owner < doc_id").select(
         "doc_id", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end"))
