@@ -29,8 +29,8 @@ GRAM = 16
 END = 255
 LONGEST_RUN = 64
 #: Small enough for a core's cache, where merging is several times as fast.
-SHARD_BYTES = 32 << 10
-TASK_BYTES = 256 << 10
+SHARD_BYTES = 8 << 10
+TASK_BYTES = 128 << 10
 
 
 def smallest_grams(data: bytes, length: int) -> np.ndarray:
@@ -123,29 +123,34 @@ def merge_transforms(texts: list[np.ndarray], orders: list[np.ndarray], depth: i
     return interval[np.argsort(shard, kind="stable")]
 
 
-def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each start in each string, the smallest owner of an equal run of ``length`` bytes."""
-    shards, held = [[]], 0
-    for s in strings:
-        if held > SHARD_BYTES:
-            shards.append([])
-            held = 0
-        shards[-1].append(s + bytes([END]))
-        held += len(s) + 1
-    texts = [np.frombuffer(b"".join(s), np.uint8) for s in shards]
+def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Ranges of the strings in which every ``length`` bytes have the same smallest owner.
+
+    Returns string number, start, end and that owner of each range.
+    """
+    end = bytes([END])
+    data = np.frombuffer(end.join(strings) + end, np.uint8)
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
+    ends = np.cumsum(sizes)
+    cuts = ends[:-1][ends[1:] // SHARD_BYTES != ends[:-1] // SHARD_BYTES]
+    texts = np.split(data, cuts)
     orders = [shard_order(t, length) for t in texts]
     intervals = merge_transforms(texts, orders, length)
-    where = np.concatenate([o + f for o, f in zip(orders, np.cumsum([0, *map(len, texts)]))])
     placed = np.empty_like(intervals)
-    placed[where] = intervals
-    sizes = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
-    ends = np.cumsum(sizes)
-    full = np.arange(len(placed)) + length < np.repeat(ends, sizes)
-    owner = np.repeat(owners, sizes)
-    smallest = np.full(int(placed.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, placed[full], owner[full])
+    placed[np.concatenate([o + f for o, f in zip(orders, [0, *cuts])])] = intervals
+    string = np.repeat(np.arange(len(strings)), sizes)
+    at = np.flatnonzero(np.arange(len(data)) + length < ends[string])
+    string, placed = string[at], placed[at]
+    smallest = np.full(len(data), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, placed, owners[string])
     found = smallest[placed]
-    return [found[e - n:e - length] for e, n in zip(ends, sizes)]
+    new = np.ones(len(at), bool)
+    new[1:] = (string[1:] != string[:-1]) | (found[1:] != found[:-1])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at)) - 1
+    string = string[first]
+    before = (ends - sizes)[string]
+    return string, at[first] - before, at[last] - before + length, found[first]
 
 
 def _release(df: DataFrame) -> None:
@@ -195,16 +200,15 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         alone = members[group] == 1  # equal in all documents: there is nothing to compare it with
         single, others = np.flatnonzero(alone), np.flatnonzero(~alone)
         sizes = pc.binary_length(table["string"]).to_numpy()
-        out = []
+        found = [(single, np.zeros_like(single), sizes[single], owner[single])]
         if len(others):
             strings = table["string"].take(pa.array(others)).to_pylist()
-            for i, found in zip(others.tolist(), first_owners(strings, owner[others], length)):
-                edges = [0, *(np.flatnonzero(found[1:] != found[:-1]) + 1).tolist(), len(found)]
-                out += [(i, a, b + length - 1, found[a]) for a, b in zip(edges, edges[1:])]
-        found = np.array(out, np.int64).reshape(-1, 4)
-        whole = np.stack([single, np.zeros_like(single), sizes[single], owner[single]], axis=1)
-        row, start, end, first = np.concatenate([whole, found]).T
-        return pa.table([gram[row], digest[row], pa.array(start, pa.int32()), pa.array(end, pa.int32()), first],
+            string, start, end, first = first_owners(strings, owner[others], length)
+            found.append((others[string], start, end, first))
+        row, start, end, first = (np.concatenate(c) for c in zip(*found))
+        useful = first < table["last"].to_numpy()[row]  # some document with the string comes later
+        row, start, end, first = row[useful], start[useful], end[useful], first[useful]
+        return pa.table([gram[row], digest[row], pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(first)],
                         ["gram", "digest", "a", "b", "owner"])
 
     among = Window.partitionBy("gram")
@@ -213,20 +217,23 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept, delete_marks = stored_for_now(marked.where("low < high").drop("low", "high"), "marks")
     _release(docs)
     wanted = kept.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("place", "gram")).alias("marks"))
-    strings = stored(rows.where("text is not null").join(wanted, F.col("doc_id") == F.col("id")).select(
+    strings, delete_strings = stored_for_now(rows.where("text is not null").join(wanted, F.col("doc_id") == F.col("id")).select(
         "doc_id", "text", "marks").mapInArrow(cut, "gram long, string binary, doc_id long, start int").withColumn(
         "digest", F.xxhash64("string")), "strings")
     delete_marks()
     _release(docs)
     same = ["gram", "digest"]
-    distinct, delete_distinct = stored_for_now(strings.groupBy(*same, "string").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    distinct, delete_distinct = stored_for_now(strings.groupBy(*same, "string").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")), "distinct")
+    places = stored(strings.drop("string"), "places")
+    delete_strings()
     _release(docs)
     size = distinct.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     groups = distinct.groupBy(F.pmod("gram", F.lit(1 + size // TASK_BYTES)).alias("task"))
     found = stored(groups.applyInArrow(compare, "gram long, digest long, a int, b int, owner long"), "found")
     delete_distinct()
     _release(docs)
-    return strings.drop("string").join(found, same).where("owner < doc_id").select(
+    return places.join(found, same).where("owner < doc_id").select(
         "doc_id", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end"))
 
 
