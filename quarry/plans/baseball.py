@@ -471,7 +471,8 @@ def playoff_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     glm = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0, maxIter=100, tol=1e-10)
     model = glm.fit(data.filter(~F.col("is_test")))
     coefs = [float(model.intercept), *model.coefficients.toArray().tolist()]
-    if max(abs(b) for b in coefs) > 1e6 or any(math.isnan(b) for b in coefs):
+    misfits = model.transform(data.filter(~F.col("is_test"))).filter((F.col("prediction") > 0.5) != (F.col("label") == 1))
+    if misfits.isEmpty():  # a plane divides the training seasons, so steeper always fits better
         raise ValueError("classes are separated: the logistic likelihood has no maximum")
     scored = model.transform(data.filter(F.col("is_test"))).select(
         "team_id", "year_id", "playoff", F.col("prediction").alias("probability"),
@@ -494,14 +495,15 @@ def playoff_roc_by_run_differential(spark: SparkSession, data_dir: str) -> DataF
 
 
 TREE_FEATURES = ["g", "w", "l", "r", "ab", "h", "doubles", "triples", "hr", "bb", "so", "sb", "ra", "er",
-                 "cg", "sho", "sv", "ha", "hra", "bba", "soa", "e", "dp", "ba", "obp", "slg", "ops", "era",
+                 "cs", "hbp", "sf", "cg", "sho", "sv", "ha", "hra", "bba", "soa", "e", "dp", "ba", "obp", "slg", "ops", "era",
                  "payroll"]
 
 
-def playoff_tree_models(spark: SparkSession, data_dir: str, boosted_trees: int = 5000,
+def playoff_tree_comparison(spark: SparkSession, data_dir: str, boosted_trees: int = 5000,
                         depth: int = 4) -> DataFrame:
-    """A pruned classification tree and a boosted ensemble of up to 5000 depth-4 trees
-    of playoff berth, with test-season probabilities; accuracy and AUC per model are
+    """Which of two models of playoff berth predicts new seasons better: one pruned
+    tree, or boosted depth-4 trees, as many (up to 5000) as a validation fifth of the
+    training seasons gains from.  Test-season probabilities; accuracy and AUC per model are
     written as a report."""
     seasons = playoff_seasons(spark, data_dir)
     data = VectorAssembler(inputCols=TREE_FEATURES, outputCol="features", handleInvalid="keep").transform(
@@ -528,7 +530,7 @@ def playoff_tree_models(spark: SparkSession, data_dir: str, boosted_trees: int =
         report.append((name, acc, auc))
         out = scored if out is None else out.unionByName(scored)
     spark.createDataFrame(report, "model string, accuracy double, auc double").write.mode("overwrite").parquet(
-        output_path(spark, "playoff_tree_models", "report", data_dir))
+        output_path(spark, "playoff_tree_comparison", "report", data_dir))
     return out.select("model", "team_id", "year_id", "probability", "predicted")
 
 
@@ -537,7 +539,7 @@ QUERIES = [
     "rate_trend_lines", "team_id_recode", "team_payroll_by_season", "wins_histogram_by_playoff",
     "player_primary_position", "player_median_salary", "player_lifetime_value", "player_value_residuals",
     "roster_budget_select", "playoff_discriminant", "playoff_logistic_model",
-    "playoff_roc_by_run_differential", "playoff_tree_models",
+    "playoff_roc_by_run_differential", "playoff_tree_comparison",
 ]
 
 
