@@ -3,6 +3,7 @@ tables in the cluster's shared folder, and bounded slices of Arrow batches."""
 
 from __future__ import annotations
 
+import gc
 import string
 import uuid
 from collections.abc import Callable, Iterator
@@ -52,6 +53,16 @@ def stored_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], No
     return spark.read.schema(df.schema).parquet(path), delete
 
 
+def release(df: DataFrame) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    The first pass drops what Python still holds, the second what only that held.
+    """
+    for _ in range(2):
+        gc.collect()
+        df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Split Arrow batches so that each holds about ``max_bytes`` of text.

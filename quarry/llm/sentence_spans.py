@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, sentence by sentence.
 
-A span is a run of at least two sentences with enough words; short spans slide
-over every text.  Equal spans are found by one global join on their
+A span is a run of two sentences with enough words, or of three however short;
+short spans slide over every text.  Equal spans are found by one global join on their
 hashes, and every sentence that a repeat covers is removed.
 """
 
@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.corpus import id_and_text, slices, stored
+from quarry.llm.corpus import id_and_text, release, slices, stored
 from quarry.session import ship_package
 
 SENTENCE_END = re.compile(rb"[.!?]+\s+|\n\s*")
@@ -28,8 +28,9 @@ def sentence_spans(text: bytes, min_words: int, min_sentences: int = 2) -> Itera
 
     From every sentence on, and up to every sentence, that is the shortest run
     with enough sentences and words, so a repeated passage is covered from its
-    first to its last full sentence.  Spans compare without regard to A-Z case
-    and white space.
+    first to its last full sentence.  Runs of one sentence more count with fewer
+    words too, so passages of short sentences are covered as well.  Spans
+    compare without regard to A-Z case and white space.
     """
     ends = [m.end() for m in SENTENCE_END.finditer(text)]
     if not ends or ends[-1] < len(text):
@@ -39,6 +40,9 @@ def sentence_spans(text: bytes, min_words: int, min_sentences: int = 2) -> Itera
     count = [0, *accumulate(map(len, words))]
     runs = {(i, max(i + min_sentences, bisect_left(count, count[i] + min_words))) for i in range(len(words))}
     runs |= {(min(j - min_sentences, bisect_right(count, count[j] - min_words) - 1), j) for j in range(1, len(edges))}
+    more = min_sentences + 1
+    runs |= {(i, i + more) for i in range(len(words) - min_sentences)
+             if count[i + more] - count[i] < min_words and all(words[i:i + more])}
     for i, j in runs:
         if i >= 0 and j <= len(words):
             key = b" ".join([w for sentence in words[i:j] for w in sentence])
@@ -68,7 +72,9 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = rows.schema["doc_id"].dataType.simpleString()
     spans = stored(rows.mapInArrow(find, f"doc_id {kind}, span binary, start int, end int"), "spans")
     place = F.struct("doc_id", "start")
-    first = spans.groupBy("span").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    first = stored(spans.groupBy("span").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").drop("n"), "first-spans")
+    release(docs)
     return spans.join(first, "span").where(place > F.col("first")).select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("origin"))
 

@@ -12,7 +12,6 @@ repeated strings.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.corpus import id_and_text, slices, stored, stored_for_now
+from quarry.llm.corpus import id_and_text, release, slices, stored, stored_for_now
 from quarry.session import ship_package
 
 GRAM = 16
@@ -153,16 +152,6 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple
     return string, at[first] - before, at[last] - before + length, found[first]
 
 
-def _release(df: DataFrame) -> None:
-    """Let Spark delete the shuffle files of steps whose results are stored.
-
-    The first pass drops what Python still holds, the second what only that held.
-    """
-    for _ in range(2):
-        gc.collect()
-        df.sparkSession.sparkContext._jvm.System.gc()
-
-
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Byte ranges ``start`` to ``end`` of each ``doc_id`` whose strings also start in a smaller id.
 
@@ -215,24 +204,24 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = rows.mapInArrow(mark, "gram long, doc_id long, place long").withColumn(
         "low", F.min("doc_id").over(among)).withColumn("high", F.max("doc_id").over(among))
     kept, delete_marks = stored_for_now(marked.where("low < high").drop("low", "high"), "marks")
-    _release(docs)
+    release(docs)
     wanted = kept.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("place", "gram")).alias("marks"))
     strings, delete_strings = stored_for_now(rows.where("text is not null").join(wanted, F.col("doc_id") == F.col("id")).select(
         "doc_id", "text", "marks").mapInArrow(cut, "gram long, string binary, doc_id long, start int").withColumn(
         "digest", F.xxhash64("string")), "strings")
     delete_marks()
-    _release(docs)
+    release(docs)
     same = ["gram", "digest"]
     distinct, delete_distinct = stored_for_now(strings.groupBy(*same, "string").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")), "distinct")
     places = stored(strings.drop("string"), "places")
     delete_strings()
-    _release(docs)
+    release(docs)
     size = distinct.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     groups = distinct.groupBy(F.pmod("gram", F.lit(1 + size // TASK_BYTES)).alias("task"))
     found = stored(groups.applyInArrow(compare, "gram long, digest long, a int, b int, owner long"), "found")
     delete_distinct()
-    _release(docs)
+    release(docs)
     return places.join(found, same).where("owner < doc_id").select(
         "doc_id", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end"))
 

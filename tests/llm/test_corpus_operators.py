@@ -178,6 +178,14 @@ def test_repeated_sentences(spark):
     assert all(got[i].text == t and got[i].removed_bytes == 0 for i, t in rows if i != 2)
 
 
+def test_repeated_runs_of_short_sentences(spark):
+    rows = [(1, "One here. Call now! Buy it. Last one."), (2, "Other text. CALL now!  Buy it. Last one. The end."),
+            (3, "Call now! Buy it. Something else.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert got == {1: rows[0][1], 2: "Other text. The end.", 3: rows[2][1]}
+
+
 def test_packing_round_trip(docs, texts):
     encode = lambda ts: (np.array([ord(c) for t in ts for c in t], np.uint32), np.array([len(t) for t in ts]))
     parts, sequences = defaultdict(list), defaultdict(list)
