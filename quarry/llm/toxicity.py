@@ -97,9 +97,12 @@ def train_machine(features: np.ndarray, labels: np.ndarray, strength: np.ndarray
 
 def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-cased words of all texts, and where each text's begin."""
-    text = pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string()))
-    lists = pc.split_pattern(pc.replace_substring(text, "\n", " "), " ")
-    return lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+    text = pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, "").cast(pa.large_string())))
+    lists = pc.utf8_split_whitespace(text)
+    words, edges = lists.flatten(), lists.offsets.to_numpy()
+    real = pc.not_equal(words, "")  # a text without words still has one piece, an empty one
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    return words.filter(real).dictionary_encode(), before[edges - edges[0]]
 
 
 def word_margins(words: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
@@ -113,14 +116,15 @@ def word_margins(words: pa.Array, weights: np.ndarray, bias: float) -> np.ndarra
 
 
 def text_margins(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """The mean margin of each text's two most toxic words."""
+    """The mean margin of each text's two most toxic words, or the margin of its only one."""
     words, edges = words_of(texts)
     margins = np.concatenate([word_margins(words.dictionary, model.weights, model.bias)[words.indices.to_numpy()],
                               np.full(2, -2.0)])
     out = np.full(len(texts), -2.0)
     for i, (a, b) in enumerate(zip(edges, edges[1:])):
-        if b - a > 1:
-            out[i] = np.partition(margins[a:b], b - a - 2)[b - a - 2:].mean()
+        if b > a:
+            rest = max(0, b - a - 2)
+            out[i] = np.partition(margins[a:b], rest)[rest:].mean()
     return out
 
 
@@ -144,7 +148,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = checkpoint(id_and_text(docs, id_col, text_col).join(
         F.broadcast(chosen), F.col("doc_id") == F.col("label_id")).select("toxic", "text"))
     sentences = texts.select("toxic", F.explode(F.split(F.lower("text"), r"(?<=[.!?])\s+|\n+")).alias("sentence"))
-    words = sentences.select("toxic", F.filter(F.split("sentence", r"[ \n]+"), lambda w: w != "").alias("words"))
+    words = sentences.select("toxic", F.filter(F.split("sentence", r"(?U)\s+"), lambda w: w != "").alias("words"))
     placed = words.select("toxic", F.explode(F.transform("words", lambda w, i: F.struct(
         w.alias("word"), F.get("words", i - 1).alias("before"), F.get("words", i + 1).alias("after")))).alias("w"))
     seen = placed.distinct().groupBy(F.col("w.word").alias("word")).agg(

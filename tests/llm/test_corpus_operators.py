@@ -237,12 +237,15 @@ def test_toxicity_finds_changed_insults(spark):
             for _ in range(3):
                 words.insert(rng.randrange(40), rng.choice(["zwockel", "grimpfo"]) + rng.choice(["", "en", "s"]))
         rows.append((i, " ".join(words), int(i % 5 == 0)))
-    docs = spark.createDataFrame(rows + [(900, None, None), (901, "", None), (902, f"{stock[0]} zwock-el grim.pfo", None)],
+    docs = spark.createDataFrame(rows + [
+        (900, None, None), (901, "", None), (902, f"{stock[0]} zwock-el grim.pfo", None), (903, "zwockel", None),
+        (904, "\t".join([*stock[:5], "zwockel", "grimpfo"]), None), (905, " \t\n", None)],
                                  "doc_id long, text string, toxic int")
     model = toxicity.learn(docs, docs.where("doc_id < 200").select("doc_id", "toxic"))
     got = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert all((got[i] > 0.5) == bool(toxic) for i, _, toxic in rows)
     assert got[902] > 0.3 > max(got[900], got[901])
+    assert min(got[903], got[904]) > 0.5 and got[905] == got[901]
 
 
 def test_empty_tables(spark, empty):
