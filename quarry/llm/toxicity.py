@@ -4,7 +4,8 @@ Two words are alike if they share subsequences of three characters; the wider
 the gaps, the less a subsequence counts.  So a known insult is recognised with
 other endings, with characters put in between, or with some left out.  The
 kernel is reduced to its values at a number of landmark words (Nystroem), where
-a linear machine is trained on labelled sentences.
+a linear machine is trained on words, labelled by the texts that hold them.  Abuse
+made only of ordinary words is not recognised.
 """
 
 from __future__ import annotations
