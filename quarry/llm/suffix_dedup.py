@@ -8,6 +8,10 @@ reading the transforms (or by several, where few enough different strings of
 that many bytes occur to number them).  A round also splits the intervals of suffixes with a
 common prefix; those left after as many rounds as a match is long are the
 repeated strings.
+
+A gram with more strings than a task can hold, such as a frequent phrase with
+ever new surroundings, is left out of that.  Its strings are compared by the
+digests of all their parts of a match's length, which Spark spreads over tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +35,8 @@ LONGEST_RUN = 64
 #: Small enough for a core's cache, where merging is several times as fast.
 SHARD_BYTES = 8 << 10
 TASK_BYTES = 128 << 10
+#: A gram whose different strings are longer than this in all is not left to one task.
+MOST_BYTES = 2 << 20
 
 
 def smallest_grams(data: bytes, length: int) -> np.ndarray:
@@ -152,6 +159,35 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple
     return string, at[first] - before, at[last] - before + length, found[first]
 
 
+def crowded_grams(distinct: DataFrame, tasks: int) -> DataFrame:
+    """The grams with more than ``MOST_BYTES`` of different strings; only full tasks are searched for them."""
+    size = F.sum(F.octet_length("string")).alias("size")
+    task = F.pmod("gram", F.lit(tasks))
+    full = distinct.groupBy(task.alias("task")).agg(size).where(F.col("size") > MOST_BYTES).select("task")
+    return distinct.join(F.broadcast(full), task == F.col("task")).groupBy("gram").agg(size).where(
+        F.col("size") > MOST_BYTES).select("gram")
+
+
+def compare_digests(strings: DataFrame, length: int) -> DataFrame:
+    """What comparing the strings in one task would find, from a join on the digests of their parts."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "string", max_bytes=256 << 10):
+            texts = batch.column(2).to_pylist()
+            counts = [len(t) - length + 1 for t in texts]
+            row = pa.array(np.repeat(np.arange(len(texts)), counts))
+            digests = [xxhash.xxh3_128_digest(t[i:i + length]) for t, n in zip(texts, counts) for i in range(n)]
+            at = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
+            yield pa.record_batch([*(batch.column(c).take(row) for c in (0, 1, 3, 4)), pa.array(at),
+                                   pa.array(digests, pa.binary())], ["gram", "digest", "doc_id", "last", "a", "part"])
+
+    found = stored(strings.select("gram", "digest", "string", "doc_id", "last").mapInArrow(
+        parts, "gram long, digest long, doc_id long, last long, a int, part binary"), "parts")
+    first = stored(found.groupBy("part").agg(F.min("doc_id").alias("owner"), F.max("last").alias("end")).where(
+        "owner < end").drop("end"), "first-parts")
+    return found.join(first, "part").where("owner < last").select(
+        "gram", "digest", "a", (F.col("a") + length).alias("b"), "owner")
+
+
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Byte ranges ``start`` to ``end`` of each ``doc_id`` whose strings also start in a smaller id.
 
@@ -218,8 +254,15 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     delete_strings()
     release(docs)
     size = distinct.agg(F.sum(F.octet_length("string"))).first()[0] or 0
-    groups = distinct.groupBy(F.pmod("gram", F.lit(1 + size // TASK_BYTES)).alias("task"))
+    tasks = 1 + size // TASK_BYTES
+    crowded = stored(crowded_grams(distinct, tasks), "crowded")
+    some = not crowded.isEmpty()
+    rest = distinct.join(F.broadcast(crowded), "gram", "left_anti") if some else distinct
+    groups = rest.groupBy(F.pmod("gram", F.lit(tasks)).alias("task"))
     found = stored(groups.applyInArrow(compare, "gram long, digest long, a int, b int, owner long"), "found")
+    if some:
+        found = found.union(stored(compare_digests(
+            distinct.join(F.broadcast(crowded), "gram", "left_semi"), length), "found-parts"))
     delete_distinct()
     release(docs)
     return places.join(found, same).where("owner < doc_id").select(

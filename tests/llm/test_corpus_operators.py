@@ -154,7 +154,11 @@ def test_phrases_with_other_words_between(spark):
     assert [tuple(r) for r in phrase_index.search(index, items, length=3, slop=1).collect()] == [(1, "1", 0, 5)]
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("most", [None, 0, 300])
+def test_repeated_strings(docs, texts, most, monkeypatch):
+    """Also where some or all grams have too many strings for one task."""
+    if most is not None:
+        monkeypatch.setattr(suffix_dedup, "MOST_BYTES", most)
     seen, want = set(), {}
     for i, text in texts:
         raw = (text or "").encode()
