@@ -46,7 +46,13 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes = raw[:len(data)].copy()
     for i in range(1, GRAM):
         codes = codes << np.uint64(8) | raw[i:i + len(data)]
-    return codes, edges - edges[0]
+    edges = edges - edges[0]
+    spaces = int.from_bytes(b" " * GRAM, "big")
+    for own in range(1, GRAM):  # only so many bytes of the n-gram are the text's; spaces follow
+        at = edges[1:][np.diff(edges) >= own] - own
+        rest = (1 << 8 * (GRAM - own)) - 1
+        codes[at] = codes[at] & ~np.uint64(rest) | np.uint64(spaces & rest)
+    return codes, edges
 
 
 def slots_of(codes: np.ndarray, size: int) -> list[np.ndarray]:

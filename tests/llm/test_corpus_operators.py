@@ -230,6 +230,13 @@ def test_language_filter_holds_out(spark):
     assert got[90].language == got[91].language == "und" and got[91].score == 0
 
 
+def test_language_grams_end_with_their_text():
+    texts = ["Re.", "", "De la", None, "x", "ñandú"]
+    codes, edges = language_id.grams(pa.array(texts))
+    for text, a, b in zip(texts, edges, edges[1:]):
+        assert codes[a:b].tolist() == language_id.grams(pa.array([text], pa.string()))[0].tolist()
+
+
 def test_toxicity_finds_changed_insults(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefghilmnorstu", k=rng.randint(2, 8)))
