@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (conversations, exact_dedup, language_id, packing, phrase_index, sentence_spans, sharding,
-                        simhash, suffix_dedup, toxicity)
+from quarry.llm import (conversations, exact_dedup, language_id, packing, phrase_index, secret_scan, sentence_spans,
+                        sharding, simhash, suffix_dedup, toxicity)
 from quarry.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +86,15 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their place among a hundred shards."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts by kind, and all spans as text."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    formed = F.filter("spans", lambda s: s.kind != "token")
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
+                    for kind in secret_scan.KINDS[:3]),
+        F.sha2(listed(formed).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
