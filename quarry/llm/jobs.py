@@ -93,8 +93,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def counted(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     formed = F.filter("spans", lambda s: s.kind != "token")
     return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
-                    for kind in secret_scan.KINDS[:3]),
+        "doc_id", *map(counted, secret_scan.KINDS[:3]),
         F.sha2(listed(formed).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
