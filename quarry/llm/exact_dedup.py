@@ -9,7 +9,7 @@ Only the remaining digests are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import ascii_lower, id_and_text
@@ -52,8 +52,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           heavy_share: float = 0.001) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` does not keep."""
+    """``docs`` with only the row of each text that :func:`exact_duplicates` keeps.
+
+    Of rows that repeat the id and text of the kept one, one stays.
+    """
     gone = (exact_duplicates(docs, id_col, text_col, heavy_share).where(~F.col("kept"))
             .select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text")).distinct())
-    return docs.join(gone, docs[id_col].eqNullSafe(gone.gone_id)
-                     & (text_digest(docs[text_col]) == gone.gone_text), "left_anti")
+    key = [F.struct(docs[id_col]), text_digest(docs[text_col])]
+    left = docs.join(gone, (key[0] == F.struct("gone_id")) & (key[1] == gone.gone_text), "left_anti")
+    repeat = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
+    return left.select("*", repeat.alias("__repeat")).where("__repeat = 1").drop("__repeat")

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -80,7 +79,7 @@ def end_to_end(pieces: list[tuple], bins: Bins, width: int) -> list[tuple]:
     pieces = sorted(pieces, key=lambda p: (str(p[0]), p[1]))
     joined: list[tuple] = []
     for doc, start, length, ids, total in pieces:
-        if joined and joined[-1][0] == doc and joined[-1][4] == total and joined[-1][1] + joined[-1][2] == start:
+        if joined and doc is not None and joined[-1][0] == doc and joined[-1][4] == total and joined[-1][1] + joined[-1][2] == start:
             before = joined.pop()
             start, length, ids = before[1], before[2] + length, before[3] + ids
         joined.append((doc, start, length, ids, total))
@@ -105,7 +104,8 @@ def pack(docs: DataFrame, encoder: Callable[[], Callable], end_id: int, capacity
     it still takes one token.  Returns one row per piece: ``doc_id``,
     ``start`` in the document, ``length``, ``ids`` (little-endian unsigned
     32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
-    Rows that repeat a document are packed each.  Other columns are ignored.
+    Rows that repeat a document, or have no id, are packed each.  Other columns
+    are ignored.
 
     A task hands out only full sequences.  The pieces left in its open ones,
     less than one sequence for each class, are packed again for every
@@ -138,19 +138,20 @@ def pack(docs: DataFrame, encoder: Callable[[], Callable], end_id: int, capacity
         for i in range(0, len(rows), ROWS_PER_BATCH):
             yield rows_to_batch(rows[i:i + ROWS_PER_BATCH], kind)
 
-    def refill(key: tuple, left: pd.DataFrame) -> pd.DataFrame:
-        bins, rows = Bins(capacity, (1 << 62) + (int(key[0]) << 32)), []
-        for piece in left.sort_values(["doc_id", "start"])[COLUMNS[:5]].itertuples(index=False, name=None):
+    def refill(key: tuple, left: pa.Table) -> pa.Table:
+        bins, rows = Bins(capacity, (1 << 62) + (key[0].as_py() << 32)), []
+        left = left.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        for piece in zip(*(left[c].to_pylist() for c in COLUMNS[:5])):
             rows += bins.place(piece)
         rest = [piece for held in bins.open.values() for piece in held]
-        return pd.DataFrame(rows + end_to_end(rest, bins, 4), columns=COLUMNS)
+        return pa.Table.from_batches([rows_to_batch(rows + end_to_end(rest, bins, 4), left.schema.field("doc_id").type)])
 
     rows = id_and_text(docs, id_col, text_col)
     schema = PIECE.format(kind=rows.schema["doc_id"].dataType.simpleString())
     pieces = stored(rows.mapInArrow(fill, schema).withColumn(
         "tasks", F.floor(F.spark_partition_id() / TASKS_PER_GROUP)), "pieces")
     full = pieces.where("sequence_id is not null").drop("tasks")
-    left = pieces.where("sequence_id is null").groupBy("tasks").applyInPandas(refill, schema)
+    left = pieces.where("sequence_id is null").groupBy("tasks").applyInArrow(refill, schema)
     return full.unionByName(left)
 
 

@@ -144,7 +144,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            words_per_shingle: int = 3) -> DataFrame:
-    """``docs`` with only the first document of every near-duplicate group."""
+    """``docs`` with only the first document of every near-duplicate group.
+
+    Rows that repeat an id stay or go together; rows without an id always stay.
+    """
     gone = near_duplicates(docs, id_col, text_col, words_per_shingle).where(
         "doc_id != component_id").select(F.col("doc_id").alias("gone_id"))
     return docs.join(gone, docs[id_col] == gone.gone_id, "left_anti")

@@ -172,7 +172,7 @@ def compare_digests(strings: DataFrame, length: int) -> DataFrame:
     """What comparing the strings in one task would find, from a join on the digests of their parts."""
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "string", max_bytes=256 << 10):
-            texts = batch.column(2).to_pylist()
+            texts = batch.column("string").to_pylist()
             counts = [len(t) - length + 1 for t in texts]
             row = pa.array(np.repeat(np.arange(len(texts)), counts))
             digests = [xxhash.xxh3_128_digest(t[i:i + length]) for t, n in zip(texts, counts) for i in range(n)]
@@ -181,77 +181,105 @@ def compare_digests(strings: DataFrame, length: int) -> DataFrame:
                                    pa.array(digests, pa.binary())], ["gram", "digest", "doc_id", "last", "a", "part"])
 
     found = stored(strings.select("gram", "digest", "string", "doc_id", "last").mapInArrow(
-        parts, "gram long, digest long, doc_id long, last long, a int, part binary"), "parts")
+        parts, "gram long, digest binary, doc_id long, last long, a int, part binary"), "parts")
     first = stored(found.groupBy("part").agg(F.min("doc_id").alias("owner"), F.max("last").alias("end")).where(
         "owner < end").drop("end"), "first-parts")
     return found.join(first, "part").where("owner < last").select(
         "gram", "digest", "a", (F.col("a") + length).alias("b"), "owner")
 
 
+def later_copies(rows: DataFrame) -> DataFrame:
+    """Texts (``doc_id`` and their ``size`` in bytes) that a smaller id has as a whole."""
+    whole = rows.select("doc_id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"),
+                        F.octet_length("text").alias("size"))
+    groups = whole.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return whole.join(groups, "digest").where("doc_id > first").select("doc_id", "size").distinct()
+
+
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """Byte ranges ``start`` to ``end`` of each ``doc_id`` whose strings also start in a smaller id.
 
     Ranges may overlap.  The ids are integers; rows that repeat an id repeat
     its text; rows without an id are neither searched nor changed.
+
+    Later copies of a whole text are one range each.  They own no string, so
+    the search leaves them out.  Strings are told apart by 128-bit digests;
+    only those that share their smallest gram with another one are read again
+    and compared.
     """
     ship_package(docs.sparkSession)
     rows = id_and_text(docs, id_col, text_col).select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
-        "doc_id is not null")
+        "doc_id is not null").where(F.octet_length("text") >= length)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=256 << 10):
-            gram, owner, start, count = marked_runs([(t or "").encode() for t in batch.column(1).to_pylist()], length)
+            gram, owner, start, count = marked_runs([t.encode() for t in batch.column(1).to_pylist()], length)
             yield pa.record_batch([pa.array(gram), batch.column(0).take(pa.array(owner)),
                                    pa.array(start * 2 * LONGEST_RUN + count)], ["gram", "doc_id", "place"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=1 << 20):
             lists = batch.column(2)
             marks = lists.flatten()
             start, n = np.divmod(marks.field(0).to_numpy(), 2 * LONGEST_RUN)
             texts = [t.encode() for t in batch.column(1).to_pylist()]
             owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
-            strings = [texts[o][s:s + k + length - 1] for o, s, k in zip(owner.tolist(), start.tolist(), n.tolist())]
+            digests = [xxhash.xxh3_128_digest(texts[o][s:s + k + length - 1])
+                       for o, s, k in zip(owner.tolist(), start.tolist(), n.tolist())]
+            yield pa.record_batch([marks.field(1), pa.array(digests, pa.binary()), batch.column(0).take(pa.array(owner)),
+                                   pa.array(start, pa.int32()), pa.array(n + length - 1, pa.int32())],
+                                  ["gram", "digest", "doc_id", "start", "size"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, max_bytes=1 << 20):
+            lists = batch.column(2)
+            marks = lists.flatten()
+            texts = [t.encode() for t in batch.column(1).to_pylist()]
+            owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+            strings = [texts[o][s:s + k] for o, s, k in zip(owner.tolist(), marks.field(2).to_pylist(), marks.field(3).to_pylist())]
             for i in range(0, len(strings), 20_000):
                 part = slice(i, i + 20_000)
-                yield pa.record_batch([marks.field(1)[part], pa.array(strings[part], pa.binary()),
-                                       batch.column(0).take(pa.array(owner[part])), pa.array(start[part], pa.int32())],
-                                      ["gram", "string", "doc_id", "start"])
+                yield pa.record_batch([marks.field(0)[part], marks.field(1)[part], pa.array(strings[part], pa.binary()),
+                                       batch.column(0).take(pa.array(owner[part])), marks.field(4)[part]],
+                                      ["gram", "digest", "string", "doc_id", "last"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("gram", "ascending"), ("digest", "ascending")])
-        gram, digest, owner = (table[c].to_numpy() for c in ("gram", "digest", "doc_id"))
-        _, group, members = np.unique(gram, return_inverse=True, return_counts=True)
-        alone = members[group] == 1  # equal in all documents: there is nothing to compare it with
-        single, others = np.flatnonzero(alone), np.flatnonzero(~alone)
-        sizes = pc.binary_length(table["string"]).to_numpy()
-        found = [(single, np.zeros_like(single), sizes[single], owner[single])]
-        if len(others):
-            strings = table["string"].take(pa.array(others)).to_pylist()
-            string, start, end, first = first_owners(strings, owner[others], length)
-            found.append((others[string], start, end, first))
-        row, start, end, first = (np.concatenate(c) for c in zip(*found))
+        row, start, end, first = first_owners(table["string"].to_pylist(), table["doc_id"].to_numpy(), length)
         useful = first < table["last"].to_numpy()[row]  # some document with the string comes later
         row, start, end, first = row[useful], start[useful], end[useful], first[useful]
-        return pa.table([gram[row], digest[row], pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(first)],
-                        ["gram", "digest", "a", "b", "owner"])
+        return pa.table([table["gram"].take(pa.array(row)), table["digest"].take(pa.array(row)), pa.array(start, pa.int32()),
+                         pa.array(end, pa.int32()), pa.array(first)], ["gram", "digest", "a", "b", "owner"])
 
+    def with_marks(searched: DataFrame, marks: DataFrame) -> DataFrame:
+        return searched.join(marks, F.col("doc_id") == F.col("id")).select("doc_id", "text", "marks")
+
+    copies = stored(later_copies(rows), "copies")
+    searched, delete_searched = stored_for_now(rows.join(copies, "doc_id", "left_anti"), "searched")
+    release(docs)
     among = Window.partitionBy("gram")
-    marked = rows.mapInArrow(mark, "gram long, doc_id long, place long").withColumn(
+    marked = searched.mapInArrow(mark, "gram long, doc_id long, place long").withColumn(
         "low", F.min("doc_id").over(among)).withColumn("high", F.max("doc_id").over(among))
     kept, delete_marks = stored_for_now(marked.where("low < high").drop("low", "high"), "marks")
     release(docs)
     wanted = kept.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("place", "gram")).alias("marks"))
-    strings, delete_strings = stored_for_now(rows.where("text is not null").join(wanted, F.col("doc_id") == F.col("id")).select(
-        "doc_id", "text", "marks").mapInArrow(cut, "gram long, string binary, doc_id long, start int").withColumn(
-        "digest", F.xxhash64("string")), "strings")
+    places = stored(with_marks(searched, wanted).mapInArrow(
+        digest, "gram long, digest binary, doc_id long, start int, size int"), "places")
     delete_marks()
     release(docs)
     same = ["gram", "digest"]
-    distinct, delete_distinct = stored_for_now(strings.groupBy(*same, "string").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")), "distinct")
-    places = stored(strings.drop("string"), "places")
-    delete_strings()
+    different, delete_different = stored_for_now(places.groupBy(*same).agg(
+        F.min(F.struct("doc_id", "start", "size")).alias("first"), F.max("doc_id").alias("last")).withColumn(
+        "members", F.count(F.lit(1)).over(among)), "different")
+    release(docs)
+    alone = stored(different.where("members = 1 and first.doc_id < last").select(
+        *same, F.lit(0).alias("a"), F.col("first.size").alias("b"), F.col("first.doc_id").alias("owner")), "found-alone")
+    wanted = different.where("members > 1").groupBy(F.col("first.doc_id").alias("id")).agg(
+        F.collect_list(F.struct(*same, "first.start", "first.size", "last")).alias("marks"))
+    distinct, delete_distinct = stored_for_now(with_marks(searched, wanted).mapInArrow(
+        cut, "gram long, digest binary, string binary, doc_id long, last long"), "distinct")
+    delete_different()
+    delete_searched()
     release(docs)
     size = distinct.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     tasks = 1 + size // TASK_BYTES
@@ -259,14 +287,15 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     some = not crowded.isEmpty()
     rest = distinct.join(F.broadcast(crowded), "gram", "left_anti") if some else distinct
     groups = rest.groupBy(F.pmod("gram", F.lit(tasks)).alias("task"))
-    found = stored(groups.applyInArrow(compare, "gram long, digest long, a int, b int, owner long"), "found")
+    found = alone.union(stored(groups.applyInArrow(compare, "gram long, digest binary, a int, b int, owner long"), "found"))
     if some:
         found = found.union(stored(compare_digests(
             distinct.join(F.broadcast(crowded), "gram", "left_semi"), length), "found-parts"))
     delete_distinct()
     release(docs)
-    return places.join(found, same).where("owner < doc_id").select(
-        "doc_id", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end"))
+    return places.drop("size").join(found, same).where("owner < doc_id").select(
+        "doc_id", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end")).union(
+        copies.select("doc_id", F.lit(0), "size"))
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -275,3 +275,17 @@ def test_subsequence_kernel_is_symmetric():
     words = pa.array(["abc", "a-b-c", "xyz", "abcabc"], pa.large_string())
     values = toxicity.kernel(words, words)
     assert np.allclose(values, values.T) and values[0, 1] > 0.2 > values[0, 2]
+
+
+def test_packing_keeps_large_ids_beside_null(spark):
+    rows = [(2 ** 60 + 1, "some words"), (2 ** 60 + 2, "some words"), (None, "other"), (None, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    pieces = packing.pack_with_tokenizer(docs, "word_bpe_49k.json", capacity=64).collect()
+    assert sorted(str(p.doc_id) for p in pieces) == sorted(str(i) for i, _ in rows)
+
+
+def test_repeated_rows_leave_one(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "A b"), (2, "x"), (2, "x"), (None, "x"), (None, "n"), (None, "n"), (3, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = exact_dedup.drop_exact_duplicates(docs).collect()
+    assert sorted((str(r.doc_id), (r.text or "").lower()) for r in left) == [("1", "a b"), ("2", "x"), ("3", ""), ("None", "n")]
