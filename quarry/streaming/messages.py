@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_tokens
-from quarry.operators.ranking import global_row_number, prefix_sum
 from quarry.session import output_path, table_path
 from quarry.sources import schema
+from quarry.streaming.trend import OUTPUT, keep_state_on_disk, running_scores
 
 # Terms followed in the feed.
 TERMS = ["zephyrine", "novaline", "quillo"]
@@ -52,6 +52,7 @@ def parse(feed: DataFrame) -> DataFrame:
 
 
 def _run(stream: DataFrame, spark: SparkSession, job: str, name: str, data_dir: str) -> str:
+    keep_state_on_disk(spark)
     path = output_path(spark, job, name, data_dir, growing=True)
     query = stream.writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", output_path(spark, job, f"_checkpoints/{name}", data_dir, growing=True)) \
@@ -119,25 +120,17 @@ def message_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_stream_trend(spark: SparkSession, data_dir: str, window: int = 200) -> DataFrame:
-    """Per tracked term, the running sentiment over its latest 200 confident labels:
-    +1 positive, −1 negative, summed over the label and the 199 before it (by time).
+    """Per tracked term, the running sentiment over its latest 200 confident labels,
+    one row for each label as it arrives: +1 positive, −1 negative, summed over the latest by time.
 
-    Computed from a distributed prefix sum of the signs per term and an
-    equi-join to the prefix 200 positions back, so a term holding most of the
-    feed is never gathered in one task.
+    The label log is read as a stream, so a later run scores only what was appended since.
     """
-    labels = message_stream_classify(spark, data_dir)
+    message_stream_classify(spark, data_dir)
     terms = message_stream_track(spark, data_dir).select("msg_id", "term")
-    rows = labels.join(terms, "msg_id").withColumn(
-        "sign", F.when(F.col("label") == "pos", 1).when(F.col("label") == "neg", -1).otherwise(0))
-    ranked = global_row_number(rows, ["term", "ts", "msg_id"], "__g")
-    firsts = ranked.groupBy("term").agg(F.min("__g").alias("__f"))
-    ranked = ranked.join(firsts, "term").withColumn("position", F.col("__g") - F.col("__f") + 1)
-    cum = prefix_sum(ranked, ["term", "position"], "sign", "__cum")
-    back = cum.select("term", (F.col("position") + window).alias("position"), F.col("__cum").alias("__old"))
-    out = cum.join(back, ["term", "position"], "left")
-    return out.select("term", "msg_id", "ts", "label", F.col("position").cast("long").alias("position"),
-                      (F.col("__cum") - F.coalesce(F.col("__old"), F.lit(0))).cast("long").alias("score"))
+    log = output_path(spark, "message_stream_classify", "label_log", data_dir, growing=True)
+    labels = spark.readStream.schema("msg_id long, ts timestamp, label string, confidence double").parquet(log)
+    path = _run(running_scores(labels.join(terms, "msg_id"), window), spark, "message_stream_trend", "trend", data_dir)
+    return spark.read.schema(OUTPUT).parquet(path)
 
 
 QUERIES = ["messages_ingest_stream", "message_stream_track", "message_stream_classify", "message_stream_trend"]

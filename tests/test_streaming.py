@@ -1,8 +1,11 @@
 import json
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from quarry.streaming import messages as M
+from quarry.streaming.trend import running_scores
 from tests.oracle import duck
 
 
@@ -44,5 +47,39 @@ def test_classify_laws(spark, sf):
     got = M.message_stream_classify(spark, sf).toPandas()
     assert got.msg_id.is_unique
     assert set(got.confidence.round(6)) <= {0.8, 1.0}
-    trend = M.message_stream_trend(spark, sf).toPandas()
-    assert (trend.score.abs() <= 200).all()
+
+
+def expected_trend(batches, window):
+    """Replay labels in order of arrival, keeping every one."""
+    held, out = {}, []
+    for batch in batches:
+        for term, i, ts, label in sorted(batch, key=lambda r: (r[2], r[1])):
+            known = held.setdefault(term, [])
+            known.append((ts, i, {"pos": 1, "neg": -1}[label]))
+            out.append((term, i, len(known), sum(s for _, _, s in sorted(known)[-window:])))
+    return sorted(out)
+
+
+def test_trend_of_the_feed_equals_a_replay(spark, sf):
+    got = M.message_stream_trend(spark, sf, window=20).toPandas()
+    terms = M.message_stream_track(spark, sf).select("msg_id", "term")
+    rows = M.message_stream_classify(spark, sf).join(terms, "msg_id").select("term", "msg_id", "ts", "label").collect()
+    assert len(got) == len(rows) > 50
+    assert sorted(got[["term", "msg_id", "position", "score"]].itertuples(index=False, name=None)) == expected_trend([rows], 20)
+
+
+def test_trend_goes_on_after_a_restart(spark, tmp_path):
+    """Labels made up for the test arrive in four files, some behind newer ones; each run starts a new query."""
+    rng = random.Random(9)
+    start = datetime(2024, 3, 1)
+    labels = [(rng.choice("aaab"), i, start + timedelta(minutes=i - rng.choice([0, 0, 0, 90])), rng.choice(["pos", "neg"]))
+              for i in range(400)]
+    batches = [labels[i:i + 100] for i in range(0, 400, 100)]
+    shape = "term string, msg_id long, ts timestamp, label string"
+    for n, batch in enumerate(batches, 1):
+        spark.createDataFrame(batch, shape).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        scores = running_scores(spark.readStream.schema(shape).parquet(f"{tmp_path}/log"), 30)
+        scores.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/state").trigger(
+            availableNow=True).start(f"{tmp_path}/trend").awaitTermination()
+        got = spark.read.parquet(f"{tmp_path}/trend").select("term", "msg_id", "position", "score").collect()
+        assert sorted(map(tuple, got)) == expected_trend(batches[:n], 30)
