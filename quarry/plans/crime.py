@@ -20,7 +20,7 @@ from quarry.functions.hashing import md5_key
 from quarry.functions.text import address_features, normalise_address
 from quarry.operators.frames import join_null_safe, melt
 from quarry.operators.ranking import global_row_number, group_row_number
-from quarry.session import output_path
+from quarry.session import is_written, output_path
 from quarry.sources import read_table, write_table
 
 PLACEHOLDER_Y = 90.0
@@ -338,12 +338,10 @@ def neighbours(spark, data_dir, k: int = 20):
     queries = clean.filter(F.col("category").isNull()).select("incident_id", "x", "y").distinct()
     # The neighbour table is written once per input and reused by both neighbour jobs.
     path = output_path(spark, "incident_neighbours", f"k{k}", data_dir)
-    try:
-        return queries, spark.read.parquet(path)
-    except Exception:
+    if not is_written(spark, path):
         lab = clean.filter(F.col("category").isNotNull()).select("incident_id", "category", "x", "y")
         write_table(knn_positions(queries, lab, k, ["incident_id", "category"]), path)
-        return queries, spark.read.parquet(path)
+    return queries, spark.read.parquet(path)
 
 
 def incident_neighbour_shares(spark: SparkSession, data_dir: str, ks=(5, 20)) -> DataFrame:
@@ -445,11 +443,11 @@ def incident_cluster_distances(spark: SparkSession, data_dir: str, centres: list
     (ties to the lower cluster id).  Centres default to those of the location clusters."""
     from quarry.operators.clustering import nearest_centre
     if centres is None:
-        try:
-            # The centres written by incident_location_clusters for this input.
-            saved = spark.read.parquet(output_path(spark, "incident_location_clusters", "centres", data_dir))
-            centres = [(r.cx, r.cy) for r in saved.orderBy("cluster_id").collect()]
-        except Exception:
+        # The centres written by incident_location_clusters for this input, if any.
+        path = output_path(spark, "incident_location_clusters", "centres", data_dir)
+        if is_written(spark, path):
+            centres = [(r.cx, r.cy) for r in spark.read.parquet(path).orderBy("cluster_id").collect()]
+        else:
             centres, _ = location_centres(spark, data_dir)
     pos = incidents(spark, data_dir).select("x", "y").distinct()
     cid, _, dists = nearest_centre(["x", "y"], centres)
@@ -497,59 +495,3 @@ def incident_feature_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUERIES += ["incident_location_clusters", "incident_cluster_distances", "incident_kmeans_sweep",
             "incident_feature_pca"]
-
-
-def incident_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted-tree class probabilities for unlabelled incidents (see ``crime_models``)."""
-    from quarry.plans import crime_models
-    return crime_models.incident_category_model(spark, data_dir)
-
-
-def incident_bagged_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed-bagged random forests on important features (see ``crime_models``)."""
-    from quarry.plans import crime_models
-    return crime_models.incident_bagged_forest(spark, data_dir)
-
-
-def incident_ensemble_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out log loss of the running mean of the first m forests (see ``crime_models``)."""
-    from quarry.plans import crime_models
-    return crime_models.incident_ensemble_loss_curve(spark, data_dir)
-
-
-def incident_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed-forward softmax network probabilities (see ``crime_models``)."""
-    from quarry.plans import crime_models
-    return crime_models.incident_mlp_classifier(spark, data_dir)
-
-
-QUERIES += ["incident_category_model", "incident_bagged_forest", "incident_ensemble_loss_curve",
-            "incident_mlp_classifier"]
-
-
-def incident_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-fold stacked forest and logistic models under a logistic meta-model
-    (see ``crime_models``)."""
-    from quarry.plans import crime_models
-    return crime_models.incident_stacked_ensemble(spark, data_dir)
-
-
-QUERIES += ["incident_stacked_ensemble"]
-
-
-def incident_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AdaBoost (SAMME) over 100 rounds at rate 0.1 around small forests (see ``crime_models``)."""
-    from quarry.plans import crime_models
-    return crime_models.incident_adaboost(spark, data_dir)
-
-
-QUERIES += ["incident_adaboost"]
-
-
-def incident_category_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learnt level vectors of the categorical columns feeding a network (see ``crime_models``)."""
-    from quarry.plans import crime_models
-    return crime_models.incident_category_embeddings(spark, data_dir)
-
-
-QUERIES += ["incident_category_embeddings"]

@@ -68,6 +68,14 @@ def output_path(spark: SparkSession, job: str, name: str, data_dir: str | None =
     return f"{shared_dir(spark)}/quarry-out/{job}/{tag}/{name}"
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table or model was written to ``path`` completely."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    model = spark._jvm.org.apache.hadoop.fs.Path(path, "metadata/_SUCCESS")
+    files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(marker) or files.exists(model)
+
+
 def input_tag(spark: SparkSession, data_dir: str, growing: bool = False) -> str:
     """Short tag of an input folder and, unless it is ``growing``, of its files' number, size and age."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)

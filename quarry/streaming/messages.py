@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_tokens
-from quarry.session import output_path, table_path
+from quarry.session import is_written, output_path, table_path
 from quarry.sources import schema
 from quarry.streaming.trend import OUTPUT, keep_state_on_disk, running_scores
 
@@ -96,12 +96,10 @@ def _vote_model(spark, data_dir) -> PipelineModel:
     """Load the saved vote model; train and save it from the reviews first if absent."""
     from quarry.plans import reviews
     path = reviews.vote_model_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not is_written(spark, path):
         model, _ = reviews.fit_vote_model(spark, data_dir)
         model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def labelled_stream(spark, data_dir, min_confidence: float = 0.8) -> DataFrame:
