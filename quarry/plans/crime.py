@@ -20,7 +20,8 @@ from quarry.functions.hashing import md5_key
 from quarry.functions.text import address_features, normalise_address
 from quarry.operators.frames import join_null_safe, melt
 from quarry.operators.ranking import global_row_number, group_row_number
-from quarry.session import is_written, output_path
+from quarry.operators.projection_neighbours import nearest
+from quarry.session import checkpoint, is_written, output_path
 from quarry.sources import read_table, write_table
 
 PLACEHOLDER_Y = 90.0
@@ -413,6 +414,34 @@ SELECT q.incident_id, q.x, q.y, cats.category,
 FROM q JOIN f USING (x, y) CROSS JOIN cats
 LEFT JOIN per ON per.x = q.x AND per.y = q.y AND per.category = cats.category"""
 
+SIMILAR_BY = ["x", "y", "year", "month", "hour", "minute", "weekday"]
+
+
+def incident_feature_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For each unlabelled incident the 20 most similar labelled ones over place and time,
+    by Euclidean and by cosine distance of the standardised features."""
+    keys = ["incident_id", "dates", "x", "y"]
+    rows = incidents(spark, data_dir).withColumns({
+        "year": F.year("dates"), "month": F.month("dates"), "hour": F.hour("dates"), "minute": F.minute("dates"),
+        "weekday": F.weekday("dates")})
+    labelled = rows.where("category is not null").select(*keys, "category", *SIMILAR_BY[2:]).distinct()
+    moments = labelled.agg(*[f(c).alias(f"{n}_{c}") for c in SIMILAR_BY for n, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+    features = F.array(*[(F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(moments[f"s_{c}"]) if moments[f"s_{c}"] else F.lit(0.0)
+                         for c in SIMILAR_BY])
+
+    def numbered(side: DataFrame, columns: list[str]) -> DataFrame:
+        return checkpoint(side.select(F.monotonically_increasing_id().alias("id"), *columns, features.alias("features")))
+
+    asked = numbered(rows.where("category is null").select(*keys, *SIMILAR_BY[2:]).distinct(), keys)
+    known = numbered(labelled, ["incident_id", "category"])
+    sides = [side.select("id", F.col("features").alias("x")) for side in (asked, known)]
+    found = nearest(*sides, k).withColumn("metric", F.lit("euclidean")).unionByName(
+        nearest(*sides, k, cosine=True).withColumn("metric", F.lit("cosine")))
+    return (found.join(asked.select(F.col("id").alias("query"), *keys), "query")
+            .join(known.select(F.col("id").alias("candidate"), F.col("incident_id").alias("neighbour_id"), "category"), "candidate")
+            .select(*keys, "metric", "rank", "neighbour_id", "category", "distance"))
+
+
 QUERIES += ["incident_neighbour_shares", "incident_neighbour_distances"]
 
 
