@@ -3,7 +3,7 @@
 Windows are partitioned by the series key (a price series is bounded by its
 trading days), so each series is one window partition and series run in
 parallel.  The weighted filters are sums of ``lag`` terms inside generated
-code; the recursive RSI is a fold over each series' changes.
+code, and the recursive RSI is summed in blocks.
 """
 
 from __future__ import annotations
@@ -54,38 +54,44 @@ def apply_filter(df: DataFrame, x: str, key: str, ts: str, n: int, out: str, t:
     return df.withColumn(out, value.cast("double")).drop("__f")
 
 
+RSI_BLOCK = 64
+SMALLEST_WEIGHT = 1e-19
+
+
 def rsi(df: DataFrame, key: str, ts: str, x: str, n: int = 14, out: str = "rsi") -> DataFrame:
     """Relative strength index of each series, one row per row of ``df``.
 
     Mean gain and loss start from the first ``n + 1`` changes, which also hold
     for the first ``n`` rows.  From there on every change enters both means with
-    weight ``1 / n``, in one fold over the series' ordered changes.  The index
-    is null while nothing moves and for series of fewer than ``n + 2`` rows.
+    weight ``1 / n``.  The index is null while nothing moves and for series of
+    fewer than ``n + 2`` rows.
+
+    A mean is thus a sum of changes whose weights shrink by ``(n - 1) / n`` a
+    row.  It is added up in blocks of rows, and from the blocks before only as
+    far back as a weight can show in a double, so the time grows with the
+    length of the series.
     """
-    series = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
-        F.col(ts).alias("at"), F.col(x).cast("double").alias("value")))).alias("rows"))
-    values = F.col("rows.value")
-    changes = F.zip_with(F.slice(values, 2, F.size("rows")), F.slice(values, 1, F.size("rows") - 1), lambda b, a: b - a)
-    start = F.slice("changes", 1, n + 1)
-
-    def means(up: Column, down: Column) -> Column:
-        return F.struct(up.alias("up"), down.alias("down"))
-
-    def total(part) -> Column:
-        return F.aggregate(F.transform(start, part), F.lit(0.0), lambda s, v: s + v) / n
-
-    def follow(path: Column, change: Column) -> Column:
-        last = F.element_at(path, -1)
-        return F.array_append(path, means((last["up"] * (n - 1) + F.greatest(change, F.lit(0.0))) / n,
-                                          (last["down"] * (n - 1) + F.greatest(-change, F.lit(0.0))) / n))
-
-    first = means(total(lambda v: F.greatest(v, F.lit(0.0))), total(lambda v: F.greatest(-v, F.lit(0.0))))
-    path = F.aggregate(F.slice("changes", n, F.greatest(F.size("changes") - n + 1, F.lit(0))), F.array(first), follow)
-    # The same means serve all rows before the fold begins.
-    at = F.transform("rows", lambda r, i: F.struct(r["at"].alias("at"), F.get("path", F.greatest(i - n + 1, F.lit(0))).alias("m")))
-    moved = F.col("m.up") + F.col("m.down")
-    index = F.when((F.col("size") >= n + 2) & (moved > 0), 100 * F.col("m.up") / moved)
-    return (series.withColumn("changes", F.when(F.size("rows") > 1, changes).otherwise(F.array().cast("array<double>")))
-            .withColumn("path", path).select(key, F.size("rows").alias("size"), F.explode(at).alias("r"))
-            .select(key, F.col("r.at").alias(ts), F.col("r.m").alias("m"), "size")
-            .select(key, ts, index.alias(out)))
+    keep = (n - 1) / n
+    blocks = math.ceil(math.log(SMALLEST_WEIGHT) / math.log(keep) / RSI_BLOCK)
+    order = Window.partitionBy(key).orderBy(ts)
+    change = F.col(x).cast("double") - F.lag(F.col(x).cast("double")).over(order)
+    rows = df.select(key, ts, change.alias("up"), (-change).alias("down"), (F.row_number().over(order) - 1).alias("i"),
+                     F.count(F.lit(1)).over(Window.partitionBy(key)).alias("size"))
+    in_block, place = F.floor(F.col("i") / RSI_BLOCK), F.col("i") % RSI_BLOCK
+    rows = rows.withColumns({"block": in_block, "place": place})
+    so_far = Window.partitionBy(key, "block").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("block").rangeBetween(-blocks, -1)
+    for side in ("up", "down"):
+        moved = F.greatest(F.col(side), F.lit(0.0))
+        start = F.sum(F.when(F.col("i").between(1, n + 1), moved)).over(Window.partitionBy(key))
+        # The start counts as one change just before the first that enters on its own.
+        entry = F.when(F.col("i") == n - 1, F.col("start")).when(F.col("i") >= n, moved).otherwise(0.0)
+        rows = rows.withColumn("start", start).withColumn("held", F.sum(entry * F.pow(F.lit(keep), -F.col("place"))).over(so_far)
+                                                          * F.pow(F.lit(keep), F.col("place")))
+        whole = F.collect_list(F.when(F.col("place") == RSI_BLOCK - 1, F.col("held"))).over(earlier)
+        before = F.aggregate(whole, F.lit(0.0), lambda total, block: total * keep ** RSI_BLOCK + block)
+        mean = F.when(F.col("i") < n, F.col("start")).otherwise(
+            F.col("held") + before * F.pow(F.lit(keep), F.col("place") + 1)) / n
+        rows = rows.withColumn(f"{side}_mean", mean).drop("start", "held")
+    both = F.col("up_mean") + F.col("down_mean")
+    return rows.select(key, ts, F.when((F.col("size") >= n + 2) & (both > 0), 100 * F.col("up_mean") / both).alias(out))

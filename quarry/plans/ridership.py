@@ -372,8 +372,11 @@ def ridership_residual_diagnostics(spark: SparkSession, data_dir: str, width: fl
 
 def ridership_nested_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four nested least-squares models from unit only to unit, hour and weekday
-    interactions with weather; r2 never decreases along the sequence."""
-    df = _model_readings(spark, data_dir).withColumn("hour_label", hour_label(F.col("datetime"))).cache()
+    interactions with weather; r2 never decreases along the sequence.
+
+    All four use the same readings: those with every weather number of the last one."""
+    df = _model_readings(spark, data_dir).dropna(subset=["precipi", "pressurei", "tempi"]).withColumn(
+        "hour_label", hour_label(F.col("datetime"))).cache()
     specs = [
         ("m1", [("unit",)], []),
         ("m2", [("unit",), ("hour_label",)], []),

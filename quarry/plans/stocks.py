@@ -129,10 +129,11 @@ def price_signal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trading signal: crossings of MACD over its signal line and of the short over
     the long moving average, and entries into the overbought and oversold zones.
 
-    A bar is compared with the symbol's bar before it; a null on either gives no event.
+    A bar is compared with the symbol's bar before it; a null on either gives no event,
+    nor do the first 99 bars of a symbol.
     """
     before = Window.partitionBy(KEY).orderBy(TS)
-    b = indicators(spark, data_dir).select(
+    b = indicators(spark, data_dir).filter(F.col("t") >= 99).select(
         KEY, TS, "close", "zone", F.round(F.col("macd") - F.col("signal"), 6).alias("macd_gap"),
         F.round(F.col("ma_20") - F.col("ma_100"), 6).alias("ma_gap"))
     b = b.select("*", *[F.lag(c).over(before).alias(f"last_{c}") for c in ("zone", "macd_gap", "ma_gap")])

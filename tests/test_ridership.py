@@ -136,3 +136,8 @@ def test_regression_leaves_out_rows_without_weather(spark, odd):
     beta, _, rank, _ = np.linalg.lstsq(x, y, rcond=1e-10)
     r2 = 1 - ((y - x @ beta) ** 2).sum() / ((y - y.mean()) ** 2).sum()
     assert (got["n"], got["p"]) == (len(t), rank - 1) and np.isclose(got["r2"], r2, atol=1e-6)
+
+
+def test_nested_models_use_the_same_readings(spark, odd):
+    got = T.ridership_nested_models(spark, odd).toPandas().sort_values("model")
+    assert got.n.nunique() == 1 and got.r2.is_monotonic_increasing

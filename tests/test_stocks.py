@@ -73,3 +73,23 @@ def test_panel(spark, sf):
     z = got.dropna(subset=["rsi"])
     assert ((z.rsi >= 70) == (z.zone == "overbought")).all()
     assert got.ma_100.notna().all()
+
+
+def test_no_signal_on_warm_up_bars(spark, sf):
+    events = S.price_signal_events(spark, sf).select("symbol", "date")
+    panel = S.price_indicator_panel(spark, sf).select("symbol", "date")
+    assert events.join(panel, ["symbol", "date"], "left_anti").isEmpty()
+
+
+def test_rsi_of_a_long_series(spark):
+    """A series far longer than one block, against the recurrence itself."""
+    close = np.cumsum(np.random.default_rng(4).normal(size=5000)) + 100
+    df = spark.createDataFrame([("a", i, float(c)) for i, c in enumerate(close)], "symbol string, date int, close double")
+    got = rsi(df, "symbol", "date", "close").orderBy("date").toPandas().rsi.to_numpy()
+    change = np.diff(close)
+    up, down = np.maximum(change[:15], 0).sum() / 14, np.maximum(-change[:15], 0).sum() / 14
+    want = [100 * up / (up + down)] * 14
+    for c in change[13:]:
+        up, down = (up * 13 + max(c, 0)) / 14, (down * 13 + max(-c, 0)) / 14
+        want.append(100 * up / (up + down))
+    assert np.allclose(got, want, atol=1e-9)
