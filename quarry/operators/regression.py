@@ -1,7 +1,7 @@
 """Least squares from sufficient statistics.
 
 Spark reduces the rows to ``XᵀX``, ``Xᵀy`` and ``yᵀy`` in one aggregate (or,
-for categorical designs, to per-cell moments); only these model-sized
+for categorical designs, to the sums of cells); only these model-sized
 numbers reach the driver, which solves the normal equations with a
 pseudo-inverse.  The minimum-norm solution makes fitted values unique even
 when the design is rank-deficient.  Predictions are column expressions.
@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint, ship_package
+
 RANK_TOL = 1e-10
 
 
@@ -103,106 +105,103 @@ def fit_table(spark, fit: OlsFit) -> DataFrame:
 
 # ---------------------------------------------------------------- categorical designs
 
+CELLS_PER_TASK = 50_000
+
+
 @dataclass
-class CellFit:
-    """A least-squares fit whose categorical part is a per-cell effect."""
-    cells: pd.DataFrame           # cell keys + "__effect" (intercept + categorical terms)
-    numeric: list[str]
-    numeric_coef: np.ndarray
+class GroupedFit:
+    """A least-squares fit with terms of each group and terms that all groups share."""
+
+    group: str
+    label: str
+    levels: dict[tuple[str, ...], dict[str, float]]   # shared terms: effect of each level
+    numeric: dict[str, float]                         # coefficient of each number
     n: int
-    rank: int
-    keys: list[str]
+    p: int                                            # rank of the design without the intercept
+    sse: float
+    sst: float
 
-    @property
-    def p(self) -> int:
-        return self.rank - 1
+    def statistics(self) -> dict:
+        r2 = 1 - self.sse / self.sst if self.sst else float("nan")
+        return {"n": self.n, "p": self.p, "r2": r2, "adj_r2": 1 - (1 - r2) * (self.n - 1) / (self.n - self.p - 1),
+                "mse": self.sse / self.n, "rmse": float(np.sqrt(self.sse / self.n))}
 
-    def predict(self, spark, df: DataFrame) -> DataFrame:
-        """Add ``fitted``: the cell effect joined back plus the numeric terms."""
-        effects = spark.createDataFrame(self.cells[[*self.keys, "__effect"]])
-        expr = F.col("__effect")
-        for name, b in zip(self.numeric, self.numeric_coef):
-            expr = expr + F.lit(float(b)) * F.col(name).cast("double")
-        from quarry.operators.frames import join_null_safe
-        return join_null_safe(df, effects, self.keys, "left").withColumn("fitted", expr).drop("__effect")
+    def residuals(self, df: DataFrame) -> DataFrame:
+        """``residual`` of every complete row, for a fit whose groups have no terms but their own level."""
+        shared = sum((F.lit(b) * F.col(c).cast("double") for c, b in self.numeric.items()), F.lit(0.0))
+        for term, effects in self.levels.items():
+            shared += F.create_map(*[F.lit(v) for pair in effects.items() for v in pair])[_level(term)]
+        rest = df.dropna(subset=[*self.numeric, self.label]).select(
+            _level((self.group,)).alias("__group"), (F.col(self.label) - shared).alias("__rest"))
+        means = rest.groupBy("__group").agg(F.avg("__rest").alias("__mean"))
+        return rest.join(means, "__group").select((F.col("__rest") - F.col("__mean")).alias("residual"))
 
 
-def categorical_ols(df: DataFrame, terms: list[tuple[str, ...]], numeric: list[str],
-                    label: str) -> CellFit:
-    """Least squares of ``label`` on indicator terms (a level or a combination of
-    levels for interactions) plus numeric columns, with an intercept.
+def _level(term: tuple[str, ...]) -> Column:
+    """The level of a term as text; a null is a level of its own."""
+    return F.concat_ws("\x1f", *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in term])
 
-    Spark aggregates per cell (one row per combination of the categorical
-    columns): row count and the sums of y, x and x·xᵀ.  The driver assembles
-    the Gram matrix from the cells, whose number is bounded by the level
-    structure, not by the row count.  Rows with a null number are left out.  Every level gets an indicator; the
-    pseudo-inverse absorbs the redundancy, so fitted values and the rank
-    equal those of any full-rank coding.
+
+def grouped_ols(df: DataFrame, group: str, own: list[tuple[str, ...]], shared: list[tuple[str, ...]], numeric: list[str],
+                label: str) -> GroupedFit:
+    """Least squares of ``label`` on indicators and numbers, for a ``group`` column with any number of levels.
+
+    Every group has an intercept and indicators for the levels of the ``own``
+    terms within it.  These are eliminated group by group on Spark, from sums
+    over cells of equal categories.  Only the system of the ``shared`` terms
+    and numbers, whose size does not depend on the groups, is solved on the
+    driver.  Rows with a null number are left out.
     """
-    keys = sorted({c for t in terms for c in t})
-    x = [F.col(c).cast("double").alias(c) for c in numeric]
-    data = df.select(*[F.col(k).cast("string").alias(k) for k in keys], *x,
-                     F.col(label).cast("double").alias("__y")).dropna(subset=[*numeric, "__y"])
-    aggs = [F.count(F.lit(1)).alias("__n"), F.sum("__y").alias("__sy")]
-    for i, a in enumerate(numeric):
-        aggs.append(F.sum(a).alias(f"__s{i}"))
-        aggs.append(F.sum(F.col(a) * F.col("__y")).alias(f"__sy{i}"))
-        for j in range(i, len(numeric)):
-            aggs.append(F.sum(F.col(a) * F.col(numeric[j])).alias(f"__s{i}_{j}"))
-    cells = data.groupBy(*keys).agg(*aggs).toPandas()
-    # Column layout: intercept, one indicator per observed level of each term, numerics.
-    index: dict[tuple, int] = {}
-    cell_cols = []
-    for t in terms:
-        labels = cells[list(t)].astype(str).agg("\x1f".join, axis=1) if len(t) > 1 else cells[t[0]].astype(str)
-        codes = []
-        for lab in labels:
-            key = (t, lab)
-            if key not in index:
-                index[key] = 1 + len(index)
-            codes.append(index[key])
-        cell_cols.append(np.array(codes))
-    n_ind = len(index)
-    k = 1 + n_ind + len(numeric)
-    active = np.column_stack([np.zeros(len(cells), dtype=int), *cell_cols]) if cell_cols else \
-        np.zeros((len(cells), 1), dtype=int)
-    nc = cells["__n"].to_numpy(float)
-    gram = np.zeros((k, k))
-    xty = np.zeros(k)
-    for a in range(active.shape[1]):
-        np.add.at(xty, active[:, a], cells["__sy"].to_numpy(float))
-        for b in range(active.shape[1]):
-            np.add.at(gram, (active[:, a], active[:, b]), nc)
-    for i in range(len(numeric)):
-        col = 1 + n_ind + i
-        s_i = cells[f"__s{i}"].to_numpy(float)
-        for a in range(active.shape[1]):
-            np.add.at(gram[:, col], active[:, a], s_i)
-            np.add.at(gram[col, :], active[:, a], s_i)
-        xty[col] = cells[f"__sy{i}"].sum()
-        for j in range(i, len(numeric)):
-            colj = 1 + n_ind + j
-            v = cells[f"__s{i}_{j}"].sum()
-            gram[col, colj] = gram[colj, col] = v
-    beta, rank, _ = solve_normal(gram, xty)
-    effect = beta[active].sum(axis=1) if active.size else np.zeros(len(cells))
-    cells = cells[keys].copy()
-    cells["__effect"] = effect
-    return CellFit(cells, numeric, beta[1 + n_ind:], int(nc.sum()), rank, keys)
-
-
-def fit_statistics(fitted: DataFrame, label: str, p: int) -> dict:
-    """n, r2, adj_r2, mse and rmse over the rows that have ``label`` and ``fitted``."""
-    fitted = fitted.dropna(subset=[label, "fitted"])
-    row = fitted.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.pow(F.col(label) - F.col("fitted"), 2)).alias("sse"),
-        F.avg(label).alias("ybar"),
-    ).first()
-    sst = fitted.agg(F.sum(F.pow(F.col(label) - F.lit(row["ybar"]), 2)).alias("sst")).first()["sst"]
-    n, sse = row["n"], row["sse"]
-    r2 = 1 - sse / sst
-    return {
-        "n": n, "p": p, "r2": r2, "adj_r2": 1 - (1 - r2) * (n - 1) / (n - p - 1),
-        "mse": sse / n, "rmse": float(np.sqrt(sse / n)), "sse": sse,
-    }
+    ship_package(df.sparkSession)
+    data = df.dropna(subset=[*numeric, label])
+    means = data.agg(*[F.avg(c).alias(c) for c in {*numeric, label}]).first()
+    numbers = [(F.col(c).cast("double") - F.lit(means[c] or 0.0)) for c in [*numeric, label]]
+    terms = [f"o{i}" for i in range(len(own))], [f"s{i}" for i in range(len(shared))]
+    rows = data.select(_level((group,)).alias("g"), *[_level(t).alias(c) for c, t in zip(terms[0] + terms[1], own + shared)],
+                       *[x.alias(f"x{i}") for i, x in enumerate(numbers)])
+    q = len(numeric)
+    pairs = [(i, j) for i in range(q + 1) for j in range(i, q + 1)]
+    cells = checkpoint(rows.groupBy("g", *terms[0], *terms[1]).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), *[F.sum(f"x{i}").alias(f"m{i}") for i in range(q + 1)],
+        *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"m{i}_{j}") for i, j in pairs]))
+    levels = [sorted(r[0] for r in cells.select(c).distinct().collect()) for c in terms[1]]
+    places = {(c, level): i for i, (c, level) in enumerate((c, v) for c, vs in zip(terms[1], levels) for v in vs)}
+    size = len(places) + q
+
+    def eliminate(part: pd.DataFrame) -> pd.DataFrame:
+        total, tally = np.zeros((size + 1, size + 1)), np.zeros(2)
+        for _, cell in part.groupby("g"):
+            n, moments = cell.n.to_numpy(), cell[[f"m{i}" for i in range(q + 1)]].to_numpy()
+            mine = np.hstack([np.ones((len(cell), 1)), *[pd.get_dummies(cell[c]).to_numpy(float) for c in terms[0]]])
+            level = np.zeros((len(cell), len(places)))
+            for c in terms[1]:
+                level[np.arange(len(cell)), [places[c, v] for v in cell[c]]] = 1
+            squares = np.zeros((q + 1, q + 1))
+            for i, j in pairs:
+                squares[i, j] = squares[j, i] = cell[f"m{i}_{j}"].sum()
+            whole = np.block([[level.T @ (level * n[:, None]), level.T @ moments], [moments.T @ level, squares]])
+            across = np.hstack([mine.T @ (level * n[:, None]), mine.T @ moments])
+            _, rank, inverse = solve_normal(mine.T @ (mine * n[:, None]), across[:, -1])
+            total += whole - across.T @ inverse @ across
+            tally += [rank, n.sum()]
+        return pd.DataFrame({"row": range(size + 2), "sums": [*total, tally]})
+
+    def add_up(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"row": [key[0]], "sums": [np.sum(np.stack(parts.sums.to_numpy()), axis=0)]})
+
+    tasks = 1 + cells.count() // CELLS_PER_TASK
+    summed = {r.row: np.array(r.sums) for r in cells.groupBy(F.pmod(F.xxhash64("g"), F.lit(tasks))).applyInPandas(
+        eliminate, "row int, sums array<double>").groupBy("row").applyInPandas(add_up, "row int, sums array<double>").collect()}
+    system = np.stack([summed[i] for i in range(size + 1)])
+    own_rank, n = summed[size + 1]
+    sst = cells.agg(F.sum(f"m{q}_{q}")).first()[0]
+    gram, xty = system[:-1, :-1], system[:-1, -1]
+    # What the groups explain entirely leaves rounding errors, which must not count as terms.
+    before = cells.agg(*[F.sum(f"m{i}_{i}") for i in range(q)]).first() if q else []
+    scale = np.array([n] * len(places) + list(before))
+    gone = np.diag(gram) <= 1e-10 * scale if size else np.zeros(0, bool)
+    gram[gone], gram[:, gone], xty[gone] = 0, 0, 0
+    beta, rank, _ = solve_normal(gram, xty) if size and not gone.all() else (np.zeros(size), 0, None)
+    effects = {term: {v: float(beta[places[c, v]]) for v in vs} for term, c, vs in zip(shared, terms[1], levels)}
+    return GroupedFit(group, label, effects, dict(zip(numeric, map(float, beta[len(places):]))), int(n),
+                      int(own_rank) + rank - 1, max(float(system[-1, -1] - beta @ xty), 0.0), float(sst))

@@ -13,8 +13,8 @@ from quarry.functions.distributions import normal_sf
 from quarry.operators.aggregate import (box_stats, correlation_matrix, describe, exact_quantiles,
                                         histogram, kernel_density)
 from quarry.operators.ranking import global_row_number, prefix_sum
-from quarry.operators.regression import categorical_ols, fit_statistics, ols
-from quarry.session import output_path
+from quarry.operators.regression import grouped_ols, ols
+from quarry.session import checkpoint, output_path
 from quarry.sources import read_table, write_table
 
 READINGS_SQL = "readings AS (SELECT DISTINCT * FROM turnstiles)"
@@ -336,38 +336,28 @@ FORMULA_TERMS = [("hour",), ("unit",), ("day_week",), ("fog",), ("conds",)]
 FORMULA_NUMERIC = ["precipi", "tempi", "pressurei"]
 
 
-def _formula_fit(spark, data_dir, response: str):
-    df = _model_readings(spark, data_dir)
-    if response == "quarter_power":
-        df = df.withColumn("__resp", F.pow(F.col("entries_hourly") + 1, 0.25))
-    else:
-        df = df.withColumn("__resp", F.col("entries_hourly"))
-    df = df.cache()
-    fit = categorical_ols(df, FORMULA_TERMS, FORMULA_NUMERIC, "__resp")
-    return df, fit
+def _formula_fit(df: DataFrame, response: str):
+    return grouped_ols(df, "unit", [], [t for t in FORMULA_TERMS if t != ("unit",)], FORMULA_NUMERIC, response)
 
 
 def ridership_formula_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of hourly entries on weather, hour, unit, weekday, fog and conditions,
     raw ('linear') and with a quarter-power response, with fit statistics."""
+    df = _model_readings(spark, data_dir).withColumns({
+        "linear": F.col("entries_hourly"), "quarter_power": F.pow(F.col("entries_hourly") + 1, 0.25)})
     rows = []
     for model in ("linear", "quarter_power"):
-        df, fit = _formula_fit(spark, data_dir, model)
-        stats = fit_statistics(fit.predict(spark, df), "__resp", fit.p)
+        stats = _formula_fit(df, model).statistics()
         rows.append((model, stats["n"], stats["p"], stats["r2"], stats["adj_r2"], stats["mse"], stats["rmse"]))
     return spark.createDataFrame(rows, "model string, n long, p long, r2 double, adj_r2 double, mse double, rmse double")
 
 
 def ridership_residual_diagnostics(spark: SparkSession, data_dir: str, width: float = 200.0) -> DataFrame:
     """Histogram (bin width 200) and skewness of the linear ridership model's residuals."""
-    df, fit = _formula_fit(spark, data_dir, "linear")
-    res = fit.predict(spark, df).select((F.col("__resp") - F.col("fitted")).alias("residual"))
-    res = res.cache()
-    m = res.agg(F.avg("residual").alias("mu")).first()["mu"]
-    mom = res.agg(F.avg(F.pow(F.col("residual") - F.lit(m), 2)).alias("m2"),
-                  F.avg(F.pow(F.col("residual") - F.lit(m), 3)).alias("m3")).first()
-    skew = mom["m3"] / mom["m2"] ** 1.5
-    return histogram(res, "residual", width).withColumn("skewness", F.lit(float(skew)))
+    df = _model_readings(spark, data_dir)
+    res = checkpoint(_formula_fit(df, "entries_hourly").residuals(df))
+    skewness = res.agg(F.skewness("residual")).first()[0]
+    return histogram(res, "residual", width).withColumn("skewness", F.lit(float(skewness)))
 
 
 def ridership_nested_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,17 +367,16 @@ def ridership_nested_models(spark: SparkSession, data_dir: str) -> DataFrame:
     All four use the same readings: those with every weather number of the last one."""
     df = _model_readings(spark, data_dir).dropna(subset=["precipi", "pressurei", "tempi"]).withColumn(
         "hour_label", hour_label(F.col("datetime"))).cache()
+    # Terms of each unit, terms that all units share, and numbers.
     specs = [
-        ("m1", [("unit",)], []),
-        ("m2", [("unit",), ("hour_label",)], []),
-        ("m3", [("unit",), ("hour_label",), ("day_week",)], []),
-        ("m4", [("unit",), ("hour_label",), ("day_week",), ("unit", "hour_label"),
-                ("hour_label", "day_week"), ("unit", "day_week")], ["precipi", "pressurei", "tempi"]),
+        ("m1", [], [], []),
+        ("m2", [], [("hour_label",)], []),
+        ("m3", [], [("hour_label",), ("day_week",)], []),
+        ("m4", [("hour_label",), ("day_week",)], [("hour_label", "day_week")], ["precipi", "pressurei", "tempi"]),
     ]
     rows = []
-    for name, terms, numeric in specs:
-        fit = categorical_ols(df, terms, numeric, "entries_hourly")
-        stats = fit_statistics(fit.predict(spark, df), "entries_hourly", fit.p)
+    for name, own, shared, numeric in specs:
+        stats = grouped_ols(df, "unit", own, shared, numeric, "entries_hourly").statistics()
         rows.append((name, stats["n"], stats["p"], stats["r2"], stats["adj_r2"], stats["rmse"]))
     return spark.createDataFrame(rows, "model string, n long, p long, r2 double, adj_r2 double, rmse double")
 

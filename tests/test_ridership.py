@@ -141,3 +141,15 @@ def test_regression_leaves_out_rows_without_weather(spark, odd):
 def test_nested_models_use_the_same_readings(spark, odd):
     got = T.ridership_nested_models(spark, odd).toPandas().sort_values("model")
     assert got.n.nunique() == 1 and got.r2.is_monotonic_increasing
+
+
+def test_full_interactions_match_numpy(spark, odd):
+    got = T.ridership_nested_models(spark, odd).toPandas().set_index("model").loc["m4"]
+    r = _readings(odd)
+    r = r.dropna(subset=["tempi", "precipi", "pressurei"]).reset_index(drop=True)
+    r["hour_label"] = r.datetime.dt.strftime("%I:00 %p")
+    terms = [("unit",), ("hour_label",), ("day_week",), ("unit", "hour_label"), ("hour_label", "day_week"), ("unit", "day_week")]
+    x = _design(r, terms, ["precipi", "pressurei", "tempi"])
+    x[:, -3:] -= x[:, -3:].mean(axis=0)
+    r2, p, _ = _lstsq_stats(x, r.entries_hourly.to_numpy())
+    assert (got.n, got.p) == (len(r), p) and got.r2 == pytest.approx(r2, rel=1e-6)
