@@ -414,6 +414,31 @@ SELECT q.incident_id, q.x, q.y, cats.category,
 FROM q JOIN f USING (x, y) CROSS JOIN cats
 LEFT JOIN per ON per.x = q.x AND per.y = q.y AND per.category = cats.category"""
 
+def district_arrest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offences and arrests of every police district, beside the arrests that its mix of
+    offences would bring at the rates of the whole city.  A null district is one of its own."""
+    offences = incidents(spark, data_dir).where("category is not null").select(
+        "pd_district", "category", F.coalesce(F.upper(F.ltrim("resolution", F.lit(" \t\r\n"))).startswith("ARREST"),
+                                              F.lit(False)).cast("long").alias("arrest"))
+    cells = offences.groupBy("pd_district", "category").agg(F.count(F.lit(1)).alias("n"), F.sum("arrest").alias("arrests"))
+    rates = cells.groupBy("category").agg((F.sum("arrests") / F.sum("n")).alias("rate"))
+    return cells.join(rates, "category").groupBy("pd_district").agg(
+        F.sum("n").alias("offences"), F.sum("arrests").alias("arrests"), (F.sum("arrests") / F.sum("n")).alias("arrest_rate"),
+        F.sum(F.col("n") * F.col("rate")).alias("expected")).withColumn(
+        "ratio", F.when(F.col("expected") > 0, F.col("arrests") / F.col("expected")))
+
+
+DISTRICT_ARREST_REPORT_SQL = "WITH " + CLEAN_SQL + """,
+offences AS (
+  SELECT pd_district, category, coalesce(upper(ltrim(resolution)) LIKE 'ARREST%', false)::INT AS arrest
+  FROM clean WHERE category IS NOT NULL
+),
+rates AS (SELECT category, avg(arrest) AS rate FROM offences GROUP BY category)
+SELECT pd_district, count(*) AS offences, CAST(sum(arrest) AS BIGINT) AS arrests, avg(arrest) AS arrest_rate,
+       sum(rate) AS expected, CASE WHEN sum(rate) > 0 THEN sum(arrest) / sum(rate) END AS ratio
+FROM offences JOIN rates USING (category) GROUP BY pd_district"""
+
+
 SIMILAR_BY = ["x", "y", "year", "month", "hour", "minute", "weekday"]
 
 

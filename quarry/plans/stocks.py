@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.timeseries import apply_filter, filter_weights, moving_average, positions, rsi
-from quarry.session import output_path
+from quarry.session import checkpoint, output_path
 from quarry.sources import read_table, write_table
 
 KEY, TS = "symbol", "date"
@@ -146,6 +146,18 @@ def price_signal_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.select(KEY, TS, F.explode(F.array_compact(F.array(*events))).alias("event"), "close")
 
 
+def price_signal_returns(spark: SparkSession, data_dir: str, bars: int = 20) -> DataFrame:
+    """Mean return over the 20 bars after each kind of trading signal, beside that of all bars."""
+    later = F.lead("close", bars).over(Window.partitionBy(KEY).orderBy(TS))
+    after = checkpoint(indicators(spark, data_dir).filter(F.col("t") >= 99).select(
+        KEY, TS, F.when(F.col("close") > 0, later / F.col("close") - 1).alias("gain")).where("gain is not null"))
+    overall = after.agg(F.avg("gain")).first()[0]
+    return price_signal_events(spark, data_dir).join(after, [KEY, TS]).groupBy("event").agg(
+        F.count(F.lit(1)).alias("signals"), F.avg("gain").alias("mean_return"),
+        F.avg((F.col("gain") > 0).cast("double")).alias("rising"), F.lit(overall).cast("double").alias("all_bars_return"),
+        (F.avg("gain") - F.lit(overall)).alias("excess"))
+
+
 def price_indicator_panel(spark: SparkSession, data_dir: str, open_col: str = "open",
                           close_col: str = "close") -> DataFrame:
     """Candle direction, MA 20/100, MACD, RSI and its zone per bar, without the first 99

@@ -114,3 +114,8 @@ def test_cluster_distances_use_saved_centres(spark, sf):
     sizes = got[got.nearest].merge(
         duck(sf, "WITH " + C.CLEAN_SQL + " SELECT x, y, count(*) AS n FROM clean GROUP BY x, y"), on=["x", "y"])
     assert sizes.groupby("cluster_id").n.sum().reindex(range(12)).tolist() == centres["size"].tolist()
+
+
+def test_district_arrests(spark, sf, odd):
+    for data in (sf, odd):
+        assert_same(C.district_arrest_report(spark, data), duck(data, C.DISTRICT_ARREST_REPORT_SQL), ["pd_district"])

@@ -93,3 +93,13 @@ def test_rsi_of_a_long_series(spark):
         up, down = (up * 13 + max(c, 0)) / 14, (down * 13 + max(-c, 0)) / 14
         want.append(100 * up / (up + down))
     assert np.allclose(got, want, atol=1e-9)
+
+
+def test_returns_after_signals(spark, sf):
+    got = S.price_signal_returns(spark, sf).toPandas().set_index("event")
+    bars = S.price_indicator_panel(spark, sf).select("symbol", "date", "close").toPandas().sort_values(["symbol", "date"])
+    bars["gain"] = bars.groupby("symbol").close.shift(-20) / bars.close - 1
+    events = S.price_signal_events(spark, sf).select("symbol", "date", "event").toPandas().merge(bars).dropna(subset="gain")
+    want = events.groupby("event").gain.agg(["size", "mean"]).loc[got.index]
+    assert (got.signals == want["size"]).all() and np.allclose(got.mean_return, want["mean"])
+    assert np.allclose(got.excess, want["mean"] - bars.gain.mean())
