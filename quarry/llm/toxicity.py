@@ -27,6 +27,10 @@ GAPS = [(a, b) for a in (1, 2, 3) for b in (1, 2, 3)]
 BUCKETS = 1 << 20
 #: Stands before every word, so that its beginning counts as a character.
 EDGE = "\x02"
+#: Characters worked on at once; a longer word is taken in pieces.
+PIECE = 1 << 18
+#: Longer words are no examples to learn from.
+LONGEST_EXAMPLE = 1000
 
 
 @dataclass
@@ -40,6 +44,13 @@ class ToxicityModel:
     shift: float
 
 
+def hashed(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """The bucket of each subsequence of three characters."""
+    mixed = (first * np.uint64(0x9E3779B97F4A7C15) ^ second * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(
+        0x165667B19E3779F9) ^ third * np.uint64(0x27D4EB2F165667C5)
+    return (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+
+
 def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word number, hashed subsequence and weight, for all words; words have unit length."""
     text = (EDGE + EDGE.join(words.to_pylist())) if len(words) else ""
@@ -51,9 +62,7 @@ def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if n <= 0:
             continue
         inside = np.flatnonzero(word[:n] == word[a + b:])
-        mixed = (chars[inside] * np.uint64(0x9E3779B97F4A7C15) ^ chars[inside + a] * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(
-            0x165667B19E3779F9) ^ chars[inside + a + b] * np.uint64(0x27D4EB2F165667C5)
-        codes.append((mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64))
+        codes.append(hashed(chars[inside], chars[inside + a], chars[inside + a + b]))
         owners.append(word[inside])
         weights.append(np.full(len(inside), DECAY ** (a + b - 2)))
     if not owners:
@@ -106,14 +115,33 @@ def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.filter(real).dictionary_encode(), before[edges - edges[0]]
 
 
+def long_word_margin(word: str, weights: np.ndarray, bias: float) -> float:
+    """The margin of a word of any length, summed over pieces that overlap by a subsequence."""
+    total = squares = 0.0
+    text = EDGE + word
+    for first in range(0, len(text), PIECE):
+        chars = np.frombuffer(text[first:first + PIECE + 6].encode("utf-32-le"), np.uint32).astype(np.uint64)
+        for a, b in GAPS:
+            n = min(PIECE, len(chars) - a - b)
+            if n > 0:
+                share = DECAY ** (a + b - 2)
+                total += share * weights[hashed(chars[:n], chars[a:a + n], chars[a + b:a + b + n])].sum()
+                squares += share ** 2 * n
+    return total / np.sqrt(squares) + bias
+
+
 def word_margins(words: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     """The machine's margin of each word."""
-    out = [np.zeros(0)]
-    for first in range(0, len(words), 20_000):
-        part = words.slice(first, 20_000)
-        owner, code, weight = subsequences(part)
-        out.append(np.bincount(owner, weight * weights[code], len(part)) + bias)
-    return np.concatenate(out)
+    sizes = pc.utf8_length(words).to_numpy().astype(np.int64) + 1
+    out = np.zeros(len(words))
+    short = np.flatnonzero(sizes <= PIECE)
+    task = np.cumsum(sizes[short]) // PIECE
+    for places in np.split(short, np.flatnonzero(np.diff(task)) + 1):
+        owner, code, weight = subsequences(words.take(pa.array(places)))
+        out[places] = np.bincount(owner, weight * weights[code], len(places)) + bias
+    for place in np.flatnonzero(sizes > PIECE):
+        out[place] = long_word_margin(words[place].as_py(), weights, bias)
+    return out
 
 
 def text_margins(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -159,7 +187,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     if not bad or bad == total:
         return ToxicityModel(np.zeros(BUCKETS), -1.0, 0.0, 10.0 if bad else -10.0)
     expected = F.col("n") * (bad / total)
-    examples = seen.where("n > 1").select(
+    examples = seen.where("n > 1").where(F.length("word") <= LONGEST_EXAMPLE).select(
         "word", "n", (F.col("bad") / F.col("n")).alias("rate"),
         ((F.col("bad") - expected) / F.sqrt(expected)).alias("excess")).orderBy("word").toArrow()
     weights, bias = fit_words(examples, landmarks)
@@ -224,7 +252,8 @@ def fit_probability(margins: np.ndarray, labels: np.ndarray, rounds: int = 50) -
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score``, the probability that a text is toxic, of every row.
 
-    Null and empty texts score like texts without any suspicious word.  Other
+    Null and empty texts score like texts without any suspicious word.  Rows that
+    repeat each get their score; texts of any length are scored whole.  Other
     columns are ignored.
     """
     ship_package(docs.sparkSession)

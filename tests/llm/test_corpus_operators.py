@@ -289,3 +289,13 @@ def test_repeated_rows_leave_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = exact_dedup.drop_exact_duplicates(docs).collect()
     assert sorted((str(r.doc_id), (r.text or "").lower()) for r in left) == [("1", "a b"), ("2", "x"), ("3", ""), ("None", "n")]
+
+
+def test_long_words_score_in_pieces(monkeypatch):
+    """A word without white space gets the same margin in pieces as at once."""
+    rng = np.random.default_rng(1)
+    weights = rng.normal(size=toxicity.BUCKETS)
+    words = pa.array(["".join(rng.choice(list("abcé😀"), size=n)) for n in (1, 2, 5, 99, 100, 101, 700)], pa.large_string())
+    whole = toxicity.word_margins(words, weights, -0.5)
+    monkeypatch.setattr(toxicity, "PIECE", 100)
+    assert np.allclose(toxicity.word_margins(words, weights, -0.5), whole)
