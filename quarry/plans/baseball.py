@@ -534,15 +534,6 @@ def playoff_tree_comparison(spark: SparkSession, data_dir: str, boosted_trees: i
     return out.select("model", "team_id", "year_id", "probability", "predicted")
 
 
-QUERIES = [
-    "baseball_tables_ingest", "team_batting_metrics", "team_event_rates_centered", "team_wins_rate_model",
-    "rate_trend_lines", "team_id_recode", "team_payroll_by_season", "wins_histogram_by_playoff",
-    "player_primary_position", "player_median_salary", "player_lifetime_value", "player_value_residuals",
-    "roster_budget_select", "playoff_discriminant", "playoff_logistic_model",
-    "playoff_roc_by_run_differential", "playoff_tree_comparison",
-]
-
-
 PLAYOFF_ROC_BY_RUN_DIFFERENTIAL_SQL = """
 WITH s AS (
   SELECT CASE WHEN div_win = 'Y' OR wc_win = 'Y' THEN 1 ELSE 0 END AS playoff, (r - ra) / g AS score

@@ -318,11 +318,3 @@ def _correlation_sql():
 
 
 CHURN_CORRELATION_MATRIX_SQL = _correlation_sql()
-
-
-# Jobs of this module, in the order a reader meets them.
-QUERIES = [
-    "churn_customers_clean", "churn_rate_by_segment", "churn_ab_chi_square", "churn_ab_bayesian",
-    "churn_chi2_scores", "churn_describe", "churn_correlation_matrix", "churn_logistic_model",
-    "churn_gains_table", "churn_roc_curve",
-]

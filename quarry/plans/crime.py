@@ -321,14 +321,6 @@ SELECT (SELECT count(*) FROM tr) AS train_rows, count(*) AS test_rows,
        avg(-ln(least(greatest(p, 1e-15), 1 - 1e-15))) AS log_loss FROM te"""
 
 
-QUERIES = [
-    "incidents_ingest", "incident_date_features", "incident_address_features", "incident_rotated_coordinates",
-    "incident_landmark_distances", "address_target_encoding", "address_log_ratio_encoding",
-    "incident_level_counts", "incident_label_codes", "incident_stratified_split", "incident_position_sample",
-    "district_prior_log_loss",
-]
-
-
 # ---------------------------------------------------------------- neighbours
 
 def neighbours(spark, data_dir, k: int = 20):
@@ -467,9 +459,6 @@ def incident_feature_neighbours(spark: SparkSession, data_dir: str, k: int = 20)
             .select(*keys, "metric", "rank", "neighbour_id", "category", "distance"))
 
 
-QUERIES += ["incident_neighbour_shares", "incident_neighbour_distances"]
-
-
 # ---------------------------------------------------------------- clusters and components
 
 def location_centres(spark, data_dir, k: int = 12):
@@ -545,7 +534,3 @@ def incident_feature_pca(spark: SparkSession, data_dir: str) -> DataFrame:
             for j in range(len(PCA_FEATURES)) for i, f in enumerate(PCA_FEATURES)]
     return spark.createDataFrame(rows, "component int, feature string, loading double, explained_ratio double, "
                                        "cumulative_ratio double")
-
-
-QUERIES += ["incident_location_clusters", "incident_cluster_distances", "incident_kmeans_sweep",
-            "incident_feature_pca"]

@@ -224,10 +224,6 @@ def sentiment_vote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_votes(reloaded, test).select("review_id", "label", "confidence")
 
 
-QUERIES = ["review_tokens", "review_vocabulary", "review_padded_sequences", "review_presence_features",
-           "review_training_batches", "review_naive_bayes", "sentiment_vote_model"]
-
-
 # ---------------------------------------------------------------- convolutional features
 
 class IdVectors:
@@ -300,9 +296,6 @@ def review_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_features(seqs, emb, banks)
 
 
-QUERIES += ["review_sequence_features"]
-
-
 # ---------------------------------------------------------------- adjective vocabulary
 
 def adjectives(lexicon: DataFrame) -> DataFrame:
@@ -327,6 +320,3 @@ def review_adjective_vocabulary(spark: SparkSession, data_dir: str, size: int =
     """The 5000 most frequent lower-cased adjectives of the labelled reviews."""
     tok = tokenised(spark, data_dir).filter(F.col("label").isNotNull()).cache()
     return filtered_vocabulary(tok, adjectives(read_table(spark, data_dir, "word_classes")), "adjective", size)
-
-
-QUERIES += ["review_adjective_vocabulary"]

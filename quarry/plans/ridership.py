@@ -379,14 +379,3 @@ def ridership_nested_models(spark: SparkSession, data_dir: str) -> DataFrame:
         stats = grouped_ols(df, "unit", own, shared, numeric, "entries_hourly").statistics()
         rows.append((name, stats["n"], stats["p"], stats["r2"], stats["adj_r2"], stats["rmse"]))
     return spark.createDataFrame(rows, "model string, n long, p long, r2 double, adj_r2 double, rmse double")
-
-
-# Jobs of this module, in the order a reader meets them.
-QUERIES = [
-    "turnstile_ingest", "ridership_by_weekday_hour", "ridership_by_rain_hour",
-    "average_daily_entries_by_weekday", "rain_ridership_mann_whitney", "ridership_describe_by_rain",
-    "ridership_histogram_by_rain", "ridership_box_stats", "ridership_kernel_density",
-    "weather_correlation_matrix", "turnstile_calendar_labels", "station_entry_shares",
-    "station_dense_ids", "top_stations_by_entries", "daily_ridership_seasonal_fit",
-    "ridership_formula_regression", "ridership_residual_diagnostics", "ridership_nested_models",
-]

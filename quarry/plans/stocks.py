@@ -169,7 +169,3 @@ def price_indicator_panel(spark: SparkSession, data_dir: str, open_col: str = "o
         "ma_20", "ma_100", "macd", "signal", "hist", "rsi", "zone")
     path = write_table(out, output_path(spark, "price_indicator_panel", "panel", data_dir), partition_by=[KEY])
     return spark.read.parquet(path).select(*out.columns)
-
-
-QUERIES = ["prices_ingest", "price_moving_averages", "price_exp_moving_average", "price_macd", "price_rsi",
-           "price_indicator_panel", "price_signal_events"]

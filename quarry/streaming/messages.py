@@ -129,6 +129,3 @@ def message_stream_trend(spark: SparkSession, data_dir: str, window: int = 200)
     labels = spark.readStream.schema("msg_id long, ts timestamp, label string, confidence double").parquet(log)
     path = _run(running_scores(labels.join(terms, "msg_id"), window), spark, "message_stream_trend", "trend", data_dir)
     return spark.read.schema(OUTPUT).parquet(path)
-
-
-QUERIES = ["messages_ingest_stream", "message_stream_track", "message_stream_classify", "message_stream_trend"]
