@@ -69,7 +69,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     of their ids.  A language contains an n-gram if it has it at least twice
     and at least ``least_share`` times as often as the language where it is
     most common.  Only the slots, ``size`` at most, reach the driver.  Rows
-    with a null language are ignored.
+    with a null language are ignored.  A mask holds 63 languages; more raise an error.
     """
     ship_package(docs.sparkSession)
     labelled = docs.where(docs[lang_col].isNotNull()).select(
