@@ -502,8 +502,8 @@ TREE_FEATURES = ["g", "w", "l", "r", "ab", "h", "doubles", "triples", "hr", "bb"
 def playoff_tree_comparison(spark: SparkSession, data_dir: str, boosted_trees: int = 5000,
                         depth: int = 4) -> DataFrame:
     """Which of two models of playoff berth predicts new seasons better: one pruned
-    tree, or boosted depth-4 trees, as many (up to 5000) as a validation fifth of the
-    training seasons gains from.  Test-season probabilities; accuracy and AUC per model are
+    tree, or boosted depth-4 trees, as many (up to 5000) as a validation quarter of the
+    training seasons gains from.  Both learn from all training seasons.  Test-season probabilities; accuracy and AUC per model are
     written as a report."""
     seasons = playoff_seasons(spark, data_dir)
     data = VectorAssembler(inputCols=TREE_FEATURES, outputCol="features", handleInvalid="keep").transform(
@@ -511,12 +511,15 @@ def playoff_tree_comparison(spark: SparkSession, data_dir: str, boosted_trees: i
     data = data.select("team_id", "year_id", "playoff", "label", "features", "is_test").cache()
     train, test = data.filter(~F.col("is_test")), data.filter(F.col("is_test"))
     tree = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=5, minInfoGain=0.005, seed=7).fit(train)
-    # Up to ``boosted_trees`` rounds; boosting stops once a hashed fifth of the
+    # Up to ``boosted_trees`` rounds; boosting stops once a hashed quarter of the
     # training seasons stops improving, since every round is a sequence of Spark jobs.
+    # As many trees are then fitted to all training seasons.
     train_v = train.withColumn(
         "is_validation", F.substring(md5_key("val:", F.col("team_id"), ":", F.col("year_id")), 1, 1) < "4")
-    gbt = GBTClassifier(maxIter=boosted_trees, maxDepth=depth, stepSize=0.1, subsamplingRate=0.8,
-                        validationIndicatorCol="is_validation", validationTol=0.001, seed=7).fit(train_v)
+    settings = {"maxDepth": depth, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": 7}
+    stopped = GBTClassifier(maxIter=boosted_trees, validationIndicatorCol="is_validation", validationTol=0.001,
+                            **settings).fit(train_v)
+    gbt = GBTClassifier(maxIter=stopped.getNumTrees, **settings).fit(train)
     from pyspark.ml.functions import vector_to_array
     out = None
     report = []

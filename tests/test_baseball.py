@@ -102,3 +102,12 @@ def test_playoff_model_outputs(spark, sf):
     lr = B.playoff_logistic_model(spark, sf).toPandas()
     assert ((lr.probability > 0) & (lr.probability < 1)).all()
     assert ((lr.probability > 0.5).astype(int) == lr.predicted).all()
+
+
+def test_playoff_trees_beat_guessing(spark, sf):
+    from quarry.session import output_path
+    got = B.playoff_tree_comparison(spark, sf).toPandas()
+    assert set(got.model) == {"tree", "boosted"} and got.groupby("model").size().nunique() == 1
+    assert got.probability.between(0, 1).all() and (got.predicted == (got.probability > 0.5)).all()
+    report = spark.read.parquet(output_path(spark, "playoff_tree_comparison", "report", sf)).toPandas()
+    assert (report.auc > 0.6).all()
