@@ -14,7 +14,7 @@ from quarry.functions.hashing import md5_key
 from quarry.functions.text import clean_tokens
 from quarry.operators.ranking import global_row_number, group_row_number
 from quarry.session import output_path
-from quarry.sources import read_table, write_table
+from quarry.sources import read_table
 
 PAD = "<PAD/>"
 

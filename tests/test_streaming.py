@@ -2,8 +2,6 @@ import json
 import random
 from datetime import datetime, timedelta
 
-import pytest
-
 from quarry.streaming import messages as M
 from quarry.streaming.trend import running_scores
 from tests.oracle import duck
