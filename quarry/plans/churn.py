@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from quarry.functions.hashing import md5_key
 from quarry.operators.aggregate import correlation_matrix, describe
 from quarry.operators.evaluation import confusion_summary, gains_table, roc_curve
 from quarry.operators.frames import melt
+from quarry.operators.parallel import parallel_map
 from quarry.operators.ranking import global_row_number
-from quarry.session import output_path
+from quarry.session import checkpoint, output_path
 from quarry.sources import read_table, write_table
 
 # Right-closed age bins (a, b].
@@ -232,12 +234,15 @@ MODEL_TERMS = ["credit_score", "gender_male", "age_bin_(17, 35]", "age_bin_(35,
                "age_bin_(66, 75]", "tenure", "num_of_products", "is_active_member", "estria", "log_balance"]
 
 
+def with_model_terms(clean: DataFrame) -> DataFrame:
+    """Clean customers with the numeric columns that the logistic models use."""
+    bins = {f"age_bin_{b}": F.when(F.col("age_bin") == b, 1).otherwise(0)
+            for b in (f"({a}, {b}]" for a, b in zip(AGE_EDGES[:-2], AGE_EDGES[1:-1]))}
+    return clean.withColumns({"estria": F.when(F.col("geography") == "Estria", 1).otherwise(0), **bins})
+
+
 def _model_frame(spark, data_dir, test_share=0.2, seed=100):
-    c = customers(spark, data_dir).filter(F.col("credit_score").isNotNull()).withColumn(
-        "estria", F.when(F.col("geography") == "Estria", 1).otherwise(0)
-    )
-    for a, b in zip(AGE_EDGES[:-2], AGE_EDGES[1:-1]):
-        c = c.withColumn(f"age_bin_({a}, {b}]", F.when(F.col("age_bin") == f"({a}, {b}]", 1).otherwise(0))
+    c = with_model_terms(customers(spark, data_dir).filter(F.col("credit_score").isNotNull()))
     c = c.withColumn("__h", md5_key(f"{seed}:", F.col("customer_id")))
     ranked = global_row_number(c, ["__h", "customer_id"], "__r", total_name="__n")
     return ranked.withColumn(
@@ -312,6 +317,60 @@ def churn_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_curve(scored, "exited", "probability")
 
 
+#: The attributes a retention campaign speaks of, with their model terms.
+ATTRIBUTES = {
+    "credit_score": ["credit_score"], "gender": ["gender_male"],
+    "age": [t for t in MODEL_TERMS if t.startswith("age_bin")], "tenure": ["tenure"],
+    "num_of_products": ["num_of_products"], "is_active_member": ["is_active_member"],
+    "geography": ["estria"], "balance": ["log_balance"],
+}
+
+
+def risk_of_leaving(clean: DataFrame, folds: int = 5) -> DataFrame:
+    """``customer_id``, ``exited``, ``probability`` of leaving and its main ``reason``, for every clean customer.
+
+    Each customer is scored by a model of the other folds' customers.  The reason
+    is the attribute that raises the log-odds most above their mean over all
+    customers.  A missing value counts as the mean, so it raises nothing.
+    """
+    fold = F.pmod(F.xxhash64("customer_id"), F.lit(folds)).cast("int")
+    terms = checkpoint(with_model_terms(clean).select("customer_id", "exited", fold.alias("fold"), *(
+        F.col(f"`{t}`").cast("double").alias(f"x{i}") for i, t in enumerate(MODEL_TERMS))))
+    names = [f"x{i}" for i in range(len(MODEL_TERMS))]
+    means = [m or 0.0 for m in terms.agg(*map(F.avg, names)).first()]
+    known = VectorAssembler(inputCols=names, outputCol="features").transform(terms.dropna(subset=names)).withColumn(
+        "label", F.col("exited").cast("double"))
+
+    def fit(held: int) -> tuple[int, float, list[float]]:
+        rest = known.where(F.col("fold") != held)
+        if rest.isEmpty():
+            return held, 0.0, [0.0] * len(names)
+        # The slight penalty keeps coefficients finite where a term separates the classes.
+        model = LogisticRegression(maxIter=200, tol=1e-9, regParam=1e-6).fit(rest)
+        return held, float(model.intercept), [float(b) for b in model.coefficients]
+
+    models = terms.sparkSession.createDataFrame(parallel_map(fit, range(folds)), "fold int, b0 double, b array<double>")
+    scored = terms.join(F.broadcast(models), "fold")
+    at = {t: i for i, t in enumerate(MODEL_TERMS)}
+    raised = {a: sum((F.col("b")[at[t]] * (F.coalesce(f"x{at[t]}", F.lit(means[at[t]])) - means[at[t]]) for t in ts), F.lit(0.0))
+              for a, ts in ATTRIBUTES.items()}
+    usual = sum((F.col("b")[i] * m for i, m in enumerate(means)), F.col("b0"))
+    chance = 1 / (1 + F.exp(-(usual + sum(raised.values(), F.lit(0.0)))))
+    main = F.array_max(F.array(*(F.struct(v.alias("by"), F.lit(-i).alias("order"), F.lit(a).alias("name"))
+                                 for i, (a, v) in enumerate(raised.items()))))
+    return scored.select("customer_id", "exited", F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-12), chance)).alias(
+        "probability"), main["name"].alias("reason"))
+
+
+def churn_retention_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers still with the bank, ranked by their risk of leaving, with its main reason; written as a table."""
+    staying = risk_of_leaving(customers(spark, data_dir)).where("exited = 0")
+    ranked = global_row_number(staying, [F.desc("probability"), "customer_id"], "rank")
+    path = write_table(ranked.select(F.col("rank").cast("long").alias("rank"), "customer_id", "probability", "reason"),
+                       output_path(spark, "churn_retention_list", "customers", data_dir))
+    return spark.read.parquet(path)
+
+
 def _correlation_sql():
     from quarry.plans.ridership import correlation_sql
     return correlation_sql(CLEAN_SQL, "customers", CORRELATION_COLUMNS)

@@ -379,3 +379,53 @@ def ridership_nested_models(spark: SparkSession, data_dir: str) -> DataFrame:
         stats = grouped_ols(df, "unit", own, shared, numeric, "entries_hourly").statistics()
         rows.append((name, stats["n"], stats["p"], stats["r2"], stats["adj_r2"], stats["rmse"]))
     return spark.createDataFrame(rows, "model string, n long, p long, r2 double, adj_r2 double, rmse double")
+
+
+# ---------------------------------------------------------------- forecast
+
+def ridership_week_forecast(spark: SparkSession, data_dir: str, days: int = 7, enough: int = 3) -> DataFrame:
+    """Forecast each unit's entries in the last week from the weeks before, next to the unit's median.
+
+    The forecast is the median of the unit's earlier readings at the same hour, on
+    working days or weekends alike.  With fewer than ``enough`` of them, it is the
+    median at that hour on any day, and for an hour not seen before the unit's
+    median.  Units without earlier readings get the median of all.  The mean
+    absolute errors of both are written as a table.
+    """
+    seen = checkpoint(readings(spark, data_dir).select(
+        "unit", "datetime", "entries_hourly", F.to_date("datetime").alias("date"), F.hour("datetime").alias("at"),
+        F.dayofweek("datetime").isin(1, 7).alias("weekend")))
+    last = seen.agg(F.max("date")).first()[0]
+    tested = F.col("date") > F.date_sub(F.lit(last), days)
+    earlier = seen.where(~tested)
+    overall = exact_quantiles(earlier, [], "entries_hourly", {"median": 0.5}).first()
+    due = seen.where(tested if overall else F.lit(False)).groupBy("unit", "datetime", "at", "weekend").agg(
+        F.avg("entries_hourly").alias("entries"))
+    for name, keys in {"alike": ["unit", "at", "weekend"], "hourly": ["unit", "at"], "usual": ["unit"]}.items():
+        known = exact_quantiles(earlier, keys, "entries_hourly", {name: 0.5})
+        due = due.join(known.where(F.col("n") >= (enough if name == "alike" else 1)).drop("n"), keys, "left")
+    baseline = F.coalesce("usual", F.lit(overall.median if overall else None).cast("double"))
+    path = write_table(due.select("unit", "datetime", "entries", F.coalesce("alike", "hourly", baseline).alias("predicted"),
+                                  baseline.alias("baseline")),
+                       output_path(spark, "ridership_week_forecast", "forecast", data_dir))
+    forecast = spark.read.parquet(path)
+    write_table(forecast.agg(*(F.avg(F.abs(F.col("entries") - F.col(c))).alias(f"{c}_error") for c in ("predicted", "baseline"))),
+                output_path(spark, "ridership_week_forecast", "mean_absolute_errors", data_dir))
+    return forecast
+
+
+RIDERSHIP_WEEK_FORECAST_SQL = "WITH " + READINGS_SQL + """,
+seen AS (
+  SELECT unit, datetime, entries_hourly, hour(datetime) AS h, isodow(datetime) > 5 AS weekend,
+         CAST(datetime AS DATE) > max(CAST(datetime AS DATE)) OVER () - 7 AS tested
+  FROM readings
+),
+earlier AS (SELECT * FROM seen WHERE NOT tested),
+alike AS (SELECT unit, h, weekend, median(entries_hourly) AS m FROM earlier GROUP BY ALL HAVING count(*) >= 3),
+hourly AS (SELECT unit, h, median(entries_hourly) AS m FROM earlier GROUP BY ALL),
+usual AS (SELECT unit, median(entries_hourly) AS m FROM earlier GROUP BY ALL),
+overall AS (SELECT median(entries_hourly) AS m FROM earlier HAVING count(*) > 0),
+due AS (SELECT unit, datetime, h, weekend, avg(entries_hourly) AS entries FROM seen WHERE tested GROUP BY ALL)
+SELECT unit, datetime, entries, coalesce(alike.m, hourly.m, usual.m, overall.m) AS predicted,
+       coalesce(usual.m, overall.m) AS baseline
+FROM due CROSS JOIN overall LEFT JOIN alike USING (unit, h, weekend) LEFT JOIN hourly USING (unit, h) LEFT JOIN usual USING (unit)"""

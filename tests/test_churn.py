@@ -5,6 +5,7 @@ import pytest
 
 from quarry.functions.distributions import chi2_sf_1
 from quarry.plans import churn as C
+from quarry.sources import DDL
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -92,3 +93,28 @@ def test_threshold_report(spark, sf):
     got = C.churn_threshold_report(spark, sf).orderBy("decile").toPandas()
     assert got.targeted.is_monotonic_increasing and got.recall.is_monotonic_increasing
     assert got.threshold.is_monotonic_decreasing and got.recall.iloc[-1] == 1
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_retention_list(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    got = C.churn_retention_list(spark, folder).toPandas().sort_values("rank")
+    known = duck(folder, "WITH " + C.CLEAN_SQL + " SELECT customer_id, exited FROM customers")
+    assert sorted(got.customer_id) == sorted(known[known.exited == 0].customer_id)
+    assert list(got["rank"]) == list(range(1, len(got) + 1))
+    assert got.probability.is_monotonic_decreasing and got.probability.between(0, 1, inclusive="neither").all()
+    assert set(got.reason) <= set(C.ATTRIBUTES)
+    if len(known) >= 1000:
+        assert got.probability.mean() < known.exited.mean()
+
+
+def test_reason_for_leaving(spark):
+    """Made-up customers: mostly inactive ones leave, so inactivity is what raises a risk."""
+    rows = [(i, i, "Doe", None if i % 50 == 0 else 600 + i % 7, "Estria" if i % 3 else "Other", "male" if i % 2 else "female",
+             30 + i % 5, i % 4, 100.0 * (i % 11), 1 + i % 2, 1, int(i % 8 > 2), 1000.0, int(i % 8 < 3 and i % 5 > 0 or i % 29 == 0))
+            for i in range(800)]
+    raw = spark.createDataFrame(rows, DDL["bank_customers"])
+    got = C.risk_of_leaving(C.clean_customers(raw)).toPandas()
+    inactive = got.customer_id % 8 < 3
+    assert (got[inactive].reason == "is_active_member").all() and not (got[~inactive].reason == "is_active_member").any()
+    assert got[inactive].probability.min() > got[~inactive].probability.max()

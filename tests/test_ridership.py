@@ -19,6 +19,7 @@ CASES = [
     (T.station_entry_shares, T.STATION_ENTRY_SHARES_SQL, ["station", "latitude", "longitude"]),
     (T.station_dense_ids, T.STATION_DENSE_IDS_SQL, ["latitude", "longitude"]),
     (T.top_stations_by_entries, T.TOP_STATIONS_BY_ENTRIES_SQL, ["rank"]),
+    (T.ridership_week_forecast, T.RIDERSHIP_WEEK_FORECAST_SQL, ["unit", "datetime"]),
 ]
 
 
@@ -153,3 +154,9 @@ def test_full_interactions_match_numpy(spark, odd):
     x[:, -3:] -= x[:, -3:].mean(axis=0)
     r2, p, _ = _lstsq_stats(x, r.entries_hourly.to_numpy())
     assert (got.n, got.p) == (len(r), p) and got.r2 == pytest.approx(r2, rel=1e-6)
+
+
+def test_forecast_beats_median(spark, sf, odd):
+    got = T.ridership_week_forecast(spark, sf).toPandas()
+    assert (got.entries - got.predicted).abs().mean() < (got.entries - got.baseline).abs().mean()
+    assert_same(T.ridership_week_forecast(spark, odd), duck(odd, T.RIDERSHIP_WEEK_FORECAST_SQL), ["unit", "datetime"])
