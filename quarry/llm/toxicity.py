@@ -159,14 +159,17 @@ def text_margins(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_id: str = "doc_id", label_col: str = "toxic", max_docs: int = 6000,
-          landmarks: int = 400) -> ToxicityModel:
-    """Train on the sentences of about ``max_docs`` labelled documents, taken by a hash of their ids.
+          landmarks: int = 400, max_toxic: int = 2000, max_clean: int = 6000) -> ToxicityModel:
+    """Train on words of about ``max_docs`` labelled documents, taken by a hash of their ids.
 
     A sentence has its document's label.  Of a toxic text only some words are
     insults, so a word stands for the sentences that hold it: it is a toxic
     example if these are toxic more often than chance explains, a clean one if
     not.  Copies of a sentence must not add up, so a word counts once for each
-    pair of neighbours.  Documents without a label are ignored.
+    pair of neighbours.  The machine learns from the ``max_toxic`` most telling toxic
+    words and from up to ``max_clean`` clean ones: two thirds of these are the most
+    like an insult, the others the most frequent.  Documents without a label are
+    ignored.
     """
     ship_package(docs.sparkSession)
     known = labels.where(labels[label_col].isNotNull()).select(
@@ -190,7 +193,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     examples = seen.where("n > 1").where(F.length("word") <= LONGEST_EXAMPLE).select(
         "word", "n", (F.col("bad") / F.col("n")).alias("rate"),
         ((F.col("bad") - expected) / F.sqrt(expected)).alias("excess")).orderBy("word").toArrow()
-    weights, bias = fit_words(examples, landmarks)
+    weights, bias = fit_words(examples, landmarks, max_toxic, max_clean)
     model = ToxicityModel(weights, bias, 1.0, 0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -204,7 +207,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return model
 
 
-def fit_words(examples: pa.Table, landmarks: int) -> tuple[np.ndarray, float]:
+def fit_words(examples: pa.Table, landmarks: int, max_toxic: int, max_clean: int) -> tuple[np.ndarray, float]:
     """Train on words with their toxic ``rate``, its ``excess`` over chance and their number ``n``.
 
     Returns the machine as a weight for each subsequence, which gives the same
@@ -216,13 +219,13 @@ def fit_words(examples: pa.Table, landmarks: int) -> tuple[np.ndarray, float]:
     clean = np.flatnonzero(excess < 2)
     if not len(toxic) or not len(clean):
         return np.zeros(BUCKETS), -1.0
-    toxic = toxic[np.argsort(-excess[toxic], kind="stable")][:2000]
+    toxic = toxic[np.argsort(-excess[toxic], kind="stable")][:max_toxic]
     first = words.take(pa.array(toxic[:landmarks // 2]))
     # Of the clean words, those most like an insult teach most; frequent ones come along.
     close = np.concatenate([kernel(words.take(pa.array(clean[i:i + 20000])), first).max(axis=1)
                             for i in range(0, len(clean), 20000)])
-    clean = clean[np.unique(np.concatenate([np.argsort(-close, kind="stable")[:4000],
-                                            np.argsort(-n[clean], kind="stable")[:2000]]))]
+    clean = clean[np.unique(np.concatenate([np.argsort(-close, kind="stable")[:max_clean * 2 // 3],
+                                            np.argsort(-n[clean], kind="stable")[:max_clean // 3]]))]
     marks = pa.concat_arrays([first, words.take(pa.array(clean[::max(1, len(clean) // (landmarks // 2))]))])
     # Insults with a character put in between are insults too.
     split = pa.array([w[:len(w) // 2] + "-.*_"[len(w) % 4] + w[len(w) // 2:]
