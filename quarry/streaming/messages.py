@@ -26,15 +26,18 @@ PAYLOAD = (
 )
 
 
-def read_feed(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int = 512 << 20) -> DataFrame:
     """The message table as a streaming source.
 
+    A micro-batch takes files up to ``bytes_per_batch`` in all, so a feed that
+    arrives in many small files does not pay for a batch with each of them.
+
     The file name is given as a one-file glob (``messages.[p]arquet``): the file
     source treats a plain single-file path as its partition base folder.
     """
     path = table_path(data_dir, "messages")
     glob = path[: -len("parquet")] + "[p]arquet"
-    return spark.readStream.schema(schema("messages")).option("maxFilesPerTrigger", files_per_batch) \
+    return spark.readStream.schema(schema("messages")).option("maxBytesPerTrigger", bytes_per_batch) \
         .parquet(glob)
 
 

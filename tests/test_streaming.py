@@ -81,3 +81,13 @@ def test_trend_goes_on_after_a_restart(spark, tmp_path):
             availableNow=True).start(f"{tmp_path}/trend").awaitTermination()
         got = spark.read.parquet(f"{tmp_path}/trend").select("term", "msg_id", "position", "score").collect()
         assert sorted(map(tuple, got)) == expected_trend(batches[:n], 30)
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    """Five files of messages made up for the test are read together."""
+    rows = spark.range(50).selectExpr("id as msg_id", "timestamp'2020-01-01' as ts", "'{\"text\": \"quillo\"}' as payload")
+    rows.repartition(5).write.parquet(str(tmp_path / "messages.parquet"))
+    sizes = []
+    M.read_feed(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [50]
