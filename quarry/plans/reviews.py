@@ -118,8 +118,9 @@ SELECT DISTINCT review_id, token FROM (SELECT review_id, unnest(tokens) AS token
 def review_training_batches(spark: SparkSession, data_dir: str, epochs: int = 200, size: int = 64) -> DataFrame:
     """Per epoch, reviews in a fresh MD5 order, numbered into mini-batches of 64."""
     r = read_table(spark, data_dir, "reviews").filter(F.col("text").isNotNull()).select("review_id")
+    # The bytes of a hash order like its hex digits and take half the room.
     e = r.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))).withColumn(
-        "__h", md5_key(F.col("epoch"), ":", F.col("review_id")))
+        "__h", F.unhex(md5_key(F.col("epoch"), ":", F.col("review_id"))))
     ranked = group_row_number(e, ["epoch"], ["__h", "review_id"], "position")
     return ranked.select(F.col("epoch").cast("int").alias("epoch"), "review_id",
                          (F.floor((F.col("position") - 1) / size) + 1).cast("int").alias("batch"),
