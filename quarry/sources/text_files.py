@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.csv as pa_csv
@@ -29,14 +29,16 @@ def read_delimited(spark: SparkSession, path: str, ddl: str, sep: str = ",", hea
     return spark.read.schema(ddl).options(**EXACT).csv(path, sep=sep, header=header, mode="FAILFAST")
 
 
-def write_ordered(df: DataFrame, path: str, order: list[str], sep: str = "\t", partition_by: list[str] | None = None) -> str:
+def write_ordered(df: DataFrame, path: str, order: list[str], sep: str = "\t", partition_by: list[str] | None = None,
+                  spread: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
     """Write delimited text without a header, in order over the names of the files of each folder.
 
     Rows are dealt by range, so no task orders the whole table, and a second
-    run replaces the files of the first.
+    run replaces the files of the first.  ``spread`` may turn each dealt row
+    into several, which are then written where they arise.
     """
     keys = [*(partition_by or []), *order]
-    writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").options(**EXACT)
+    writer = spread(df.repartitionByRange(*order)).sortWithinPartitions(*keys).write.mode("overwrite").options(**EXACT)
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(path, sep=sep)
     return path
 

@@ -44,3 +44,14 @@ def test_records_pass_through_csv(spark, tmp_path):
     got = T.typed_through_csv(records, f"{tmp_path}/csv", "name string, note string, pay double", keep=("name",))
     assert {tuple(r) for r in got.collect()} == {
         (text, None if text == "NaN" else text, float(i) if i else None) for i, text in enumerate(ODD)}
+
+
+def test_rows_spread_over_folders_keep_their_order(spark, tmp_path):
+    """Every row is dealt once, written to two folders, and stays in order over the names of the files."""
+    from quarry.sources.text_files import write_ordered
+    rows = spark.range(1000).selectExpr("(id * 37) % 1000 as n")
+    write_ordered(rows, str(tmp_path / "out"), ["n"], partition_by=["half"],
+                  spread=lambda dealt: dealt.selectExpr("n", "explode(array(1, 2)) as half"))
+    for half in (1, 2):
+        files = sorted((tmp_path / "out" / f"half={half}").glob("part-*"))
+        assert [int(line) for f in files for line in f.read_text().split()] == list(range(1000))
