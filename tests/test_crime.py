@@ -69,6 +69,16 @@ def test_knn_small_grid(spark):
         assert np.allclose(g.distance, [v for v, _, _ in d])
 
 
+def test_cells_stay_small_where_positions_crowd(spark):
+    # Made-up points: a crowd and one point far away.
+    import numpy as np
+    from quarry.operators.neighbours import _grid
+    xy = np.r_[np.random.default_rng(8).random((2000, 2)), [[1000.0, 1000.0]]]
+    x0, y0, cell, _, _ = _grid(spark.createDataFrame(xy.tolist(), "x double, y double"), "x", "y", 4.0)
+    _, held = np.unique(np.floor((xy - [x0, y0]) / cell), axis=0, return_counts=True)
+    assert (held ** 2).sum() / held.sum() < 16
+
+
 def test_location_clusters_laws(spark, sf):
     import numpy as np
     got = C.incident_location_clusters(spark, sf).toPandas().sort_values("cluster_id")
