@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_tokens
+from quarry.operators.frames import calculated_once
+from quarry.operators.parallel import parallel_map
 from quarry.session import is_written, output_path, table_path
 from quarry.sources import schema
 from quarry.streaming.trend import OUTPUT, keep_state_on_disk, running_scores
@@ -43,15 +45,15 @@ def read_feed(spark: SparkSession, data_dir: str, bytes_per_batch: int = 512 <<
 
 def parse(feed: DataFrame) -> DataFrame:
     """Parse payloads; ``kind`` is 'bad' (not JSON), 'notice' (no text field) or 'message'."""
-    parsed = feed.withColumn("__j", F.from_json("payload", PAYLOAD, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))
-    keys = F.json_object_keys("payload")
+    parsed = feed.withColumns({"__j": F.from_json("payload", PAYLOAD, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}), "__keys": F.json_object_keys("payload")})
+    keys = F.col("__keys")
     kind = F.when(F.col("__j").isNull() | F.col("__j._corrupt_record").isNotNull() | keys.isNull(), "bad") \
         .when(~F.array_contains(keys, "text"), "notice").otherwise("message")
     created = F.try_to_timestamp(F.substring(F.col("__j.created_at"), 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy"))
-    return parsed.select(
+    return calculated_once(parsed.select(
         "msg_id", "ts", "payload", kind.alias("kind"), created.alias("created_at"),
-        F.col("__j.text").alias("text"), F.col("__j.lang").alias("lang"), F.col("__j.user.handle").alias("handle"))
+        F.col("__j.text").alias("text"), F.col("__j.lang").alias("lang"), F.col("__j.user.handle").alias("handle")))
 
 
 def _run(stream: DataFrame, spark: SparkSession, job: str, name: str, data_dir: str) -> str:
@@ -74,12 +76,11 @@ def messages_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously ingest the feed: unparseable payloads to a quarantine, notices to
     their own table, messages appended once per msg_id."""
     parsed = parse(read_feed(spark, data_dir))
-    _run(parsed.filter(F.col("kind") == "bad").select("msg_id", "ts", "payload"), spark,
-         "messages_ingest_stream", "quarantine", data_dir)
-    _run(parsed.filter(F.col("kind") == "notice").select("msg_id", "ts", "payload"), spark,
-         "messages_ingest_stream", "notices", data_dir)
-    path = _run(messages(read_feed(spark, data_dir)).select("msg_id", "ts", "created_at", "text", "lang", "handle"),
-                spark, "messages_ingest_stream", "messages", data_dir)
+    tables = {
+        "messages": messages(read_feed(spark, data_dir)).select("msg_id", "ts", "created_at", "text", "lang", "handle"),
+        "quarantine": parsed.filter(F.col("kind") == "bad").select("msg_id", "ts", "payload"),
+        "notices": parsed.filter(F.col("kind") == "notice").select("msg_id", "ts", "payload")}
+    path, *_ = parallel_map(lambda t: _run(t[1], spark, "messages_ingest_stream", t[0], data_dir), tables.items())
     return spark.read.parquet(path).select("msg_id", "ts", "created_at", "text", "lang", "handle")
 
 

@@ -35,6 +35,16 @@ def test_ingest_equals_batch(spark, sf):
     assert len(again) == len(got)
 
 
+def test_filters_do_not_parse_again(spark, capsys):
+    """A message made up for the test is parsed once, though a filter reads what the parser found."""
+    feed = spark.createDataFrame([(1, datetime(2024, 3, 1), '{"text": "quillo"}')], "msg_id long, ts timestamp, payload string")
+    found = M.messages(feed)
+    assert [r.text for r in found.collect()] == ["quillo"]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(") == 1 and plan.count("jsonObjectKeys(") == 1
+
+
 def test_track_equals_batch(spark, sf):
     got = M.message_stream_track(spark, sf).toPandas()
     expect = {(i, t) for i, o in _batch_messages(sf).items() for t in M.TERMS if t in (o["text"] or "").lower()}
