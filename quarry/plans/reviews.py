@@ -3,7 +3,7 @@ training batches, naive Bayes and the five-voter sentiment model."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_key
 from quarry.functions.text import clean_tokens
+from quarry.operators.frames import calculated_once
+from quarry.operators.parallel import parallel_map
 from quarry.operators.ranking import global_row_number, group_row_number
 from quarry.session import output_path
 from quarry.sources import read_table
@@ -137,9 +139,12 @@ SELECT epoch, review_id, CAST(floor((position - 1) / 64) + 1 AS INTEGER) AS batc
 # ---------------------------------------------------------------- classifiers
 
 def split_reviews(spark, data_dir, seed: int = 42, test_share: float = 0.2) -> DataFrame:
-    tok = tokenised(spark, data_dir).withColumn("__h", md5_key(f"{seed}:", F.col("review_id")))
-    ranked = global_row_number(tok, ["__h", "review_id"], "__r", total_name="__n")
-    return ranked.withColumn("is_test", F.col("__r") <= F.floor(F.col("__n") * test_share + 0.5)) \
+    """Reviews with text as tokens; those first in MD5 order are the test."""
+    r = read_table(spark, data_dir, "reviews").filter(F.col("text").isNotNull()).select(
+        "review_id", "label", "text", md5_key(f"{seed}:", F.col("review_id")).alias("__h"))
+    ranked = global_row_number(r, ["__h", "review_id"], "__r", total_name="__n")
+    # Tokens only now: ordering reads its rows more than once.
+    return ranked.select("review_id", "label", clean_tokens("text").alias("tokens"), "__h", "__r", "__n").withColumn("is_test", F.col("__r") <= F.floor(F.col("__n") * test_share + 0.5)) \
         .withColumn("label_num", F.when(F.col("label") == "pos", 1.0).otherwise(0.0)) \
         .drop("__h", "__r", "__n")
 
@@ -167,6 +172,7 @@ def review_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+REVIEWS_PER_TASK = 100_000
 VOTERS = ["multinomial_nb", "bernoulli_nb", "half_smoothed_nb", "logistic", "linear_svm"]
 
 
@@ -197,17 +203,27 @@ def vote(votes: list[str]) -> tuple:
 
 
 def fit_vote_model(spark, data_dir) -> tuple[PipelineModel, DataFrame]:
-    """Fit the vectoriser and five voters on training reviews as one pipeline."""
+    """Fit the vectoriser and five voters on training reviews; all are one pipeline.
+
+    No voter reads what another one says, so all learn at once from the same features.
+    They read them many times, so these lie in few parts: a pass over many small ones is mostly waiting.
+    """
     data = split_reviews(spark, data_dir).cache()
     train = data.filter(~F.col("is_test"))
     vec = presence_vectoriser(train)
-    stages = [vec] + [_voter(v) for v in VOTERS]
-    return Pipeline(stages=stages).fit(train), data
+    parts = max(spark.sparkContext.defaultParallelism, train.count() // REVIEWS_PER_TASK)
+    known = vec.transform(train).select("features", "label_num").coalesce(parts).cache()
+    known.count()
+    voters = parallel_map(lambda name: _voter(name).fit(known), VOTERS)
+    known.unpersist()
+    return PipelineModel([vec, *voters]), data
 
 
 def score_votes(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with the voters' ``label`` and ``confidence``."""
     label, conf = vote(VOTERS)
-    return model.transform(df).withColumn("label", label).withColumn("confidence", conf)
+    kept = [c for c in df.columns if c not in ("label", "confidence")]
+    return calculated_once(model.transform(df).select(*kept, label.alias("label"), conf.alias("confidence")))
 
 
 def vote_model_path(spark, data_dir: str) -> str:

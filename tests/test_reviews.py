@@ -100,3 +100,18 @@ def test_adjective_vocabulary(spark, sf):
     assert (got.sort_values("rank")["count"].diff().fillna(0) <= 0).all()
     lexicon = duck(sf, "SELECT DISTINCT lower(word) AS w FROM word_classes WHERE tag LIKE 'JJ%'").w
     assert len(got) and set(got.token) <= set(lexicon)
+
+
+def test_a_filter_on_confidence_does_not_vote_again(spark, capsys):
+    """Reviews made up for the test: the models stand above the text and below the filter, not in it."""
+    rows = spark.createDataFrame([(i, ["good" if i % 2 else "bad", "film"], float(i % 2)) for i in range(20)],
+                                 "review_id long, tokens array<string>, label_num double")
+    words = V.presence_vectoriser(rows)
+    known = words.transform(rows)
+    model = V.PipelineModel([words, *(V._voter(name).fit(known) for name in V.VOTERS)])
+    sure = V.score_votes(model, rows.select("review_id", "tokens")).where("confidence >= 0.8")
+    assert {(r.review_id % 2, r.label) for r in sure.collect()} == {(0, "neg"), (1, "pos")}
+    capsys.readouterr()
+    sure.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
+    assert filters and not any("UDF" in line for line in filters)
